@@ -7,7 +7,7 @@ engine and compare the rows with the Spark job's output.
 
 from __future__ import annotations
 
-from importlib import resources
+from importlib import import_module, resources
 
 
 def read_sql(package: str, name: str) -> str:
@@ -17,3 +17,14 @@ def read_sql(package: str, name: str) -> str:
 def sql_names(package: str) -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql"))
+
+
+def package_sql(package: str) -> dict[str, str]:
+    """Every statement of a job package: its ``.sql`` files and, if present, the ``SQL``
+    table of the package's ``*_sql`` modules."""
+    out = {name: read_sql(package, name) for name in sql_names(package)}
+    for p in resources.files(package).iterdir():
+        if p.name.endswith("_sql.py"):
+            module = import_module(f"{package}.{p.name[:-3]}")
+            out.update(getattr(module, "SQL", {}))
+    return out
