@@ -92,3 +92,38 @@ def json_text_kind(value: Column) -> Column:
 def json_array_text(values: Column) -> Column:
     """JSON array text of an array of JSON texts, in the given order, ', ' between."""
     return F.concat(F.lit("["), F.array_join(values, ", "), F.lit("]"))
+
+
+def _strict_json_ok(texts):
+    import json
+
+    import pandas as pd
+
+    def reject_constant(name):
+        raise ValueError(name)
+
+    def ok(t):
+        if t is None:
+            return None
+        try:
+            json.loads(t, parse_constant=reject_constant)
+            return True
+        except (ValueError, RecursionError):
+            return False
+
+    return pd.Series([ok(t) for t in texts], dtype="object")
+
+
+def json_is_valid(text: Column) -> Column:
+    """True when ``text`` is one complete JSON value (RFC 8259), NULL for NULL.
+
+    Spark's JSON readers accept text after the first value, so strictness is checked
+    with Python's ``json`` module in an Arrow-batched function; extraction of fields
+    still uses Spark's own JSON functions.
+    """
+    return F.pandas_udf(_strict_json_ok, "boolean")(text)
+
+
+def json_value(text: Column) -> Column:
+    """The JSON text as a variant when it is strictly valid JSON, else NULL."""
+    return F.when(json_is_valid(text), F.try_parse_json(text))

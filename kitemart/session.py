@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -33,11 +34,39 @@ def build_session(master: str = "local[*]", app: str = "kitemart",
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    The package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``, as ``--py-files`` would do for a submitted job.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "kitemart"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to a session made elsewhere."""
+    """Apply the runtime settings the jobs depend on to a session made elsewhere, and
+    make the package importable on executors."""
+    ship_package(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # JSON objects may repeat a key; the last value wins, as in most JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
