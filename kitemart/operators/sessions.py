@@ -64,3 +64,23 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
     numbers = session_numbers(rows, key, ts, gap_seconds, block_seconds)
     return rows.join(numbers, [key, ts])
+
+
+def previous_time(df: DataFrame, key: str, ts: str, block_seconds: int = 86_400) -> DataFrame:
+    """Add ``_prev`` = the time of the previous row of the same key in time order.
+
+    Rows with a NULL key or time are dropped; the first row of a key gets NULL. Rows
+    at equal times follow each other, so their gaps are 0. The work is split by
+    (key, time block) as in :func:`session_numbers`.
+    """
+    rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    rows = rows.withColumn("_us", _micros(ts)).withColumn(
+        "_block", F.floor(F.col("_us") / (block_seconds * 1_000_000)))
+    rows = rows.withColumn("_in", F.lag("_us").over(
+        Window.partitionBy(key, "_block").orderBy("_us")))
+    summary = rows.groupBy(key, "_block").agg(F.max("_us").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    summary = summary.select(key, "_block", F.max("_last").over(earlier).alias("_before"))
+    rows = rows.join(summary, [key, "_block"])
+    return rows.withColumn("_prev", F.coalesce("_in", "_before")).drop("_in", "_before", "_block")
