@@ -20,7 +20,8 @@ _BUCKET = "_bucket"
 
 
 def assign_ids(df: DataFrame, name: str = "id", start: int = 1, copies: str | None = None,
-               buckets: int = 256, chunk_rows: int = 1_000_000) -> DataFrame:
+               buckets: int = 256, chunk_rows: int = 1_000_000,
+               rows_per_partition: int = 500_000) -> DataFrame:
     """Add column ``name`` numbering the output rows ``start .. start + N - 1``.
 
     With ``copies`` given, each input row stands for that many output rows (the column
@@ -37,8 +38,13 @@ def assign_ids(df: DataFrame, name: str = "id", start: int = 1, copies: str | No
               .withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
               .withColumn(_COPIES, F.least(F.lit(chunk_rows).cast("long"),
                                            F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
-              .withColumn(_BUCKET, F.pmod(F.xxhash64(*cols, F.col(_CHUNK)), F.lit(buckets))))
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(*cols, _CHUNK).rowsBetween(
+              .withColumn("_hash", F.xxhash64(*cols, F.col(_CHUNK)))
+              .withColumn(_BUCKET, F.pmod(F.col("_hash"), F.lit(buckets))))
+    # Materialised once in the shared checkpoint folder: the numbering reads these rows
+    # twice (window and bucket sizes), and the input plan is not recomputed for it.
+    pieces = pieces.checkpoint(eager=True)
+    # The hash leads the order so that sorting compares longs, not long texts.
+    in_bucket = Window.partitionBy(_BUCKET).orderBy("_hash", *cols, _CHUNK).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = pieces.withColumn("_local_end", F.sum(_COPIES).over(in_bucket))
     sizes = pieces.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_size"))
@@ -48,6 +54,12 @@ def assign_ids(df: DataFrame, name: str = "id", start: int = 1, copies: str | No
         F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select(_BUCKET, F.coalesce("_offset", F.lit(0)).alias("_offset"))
     numbered = local.join(F.broadcast(offsets), _BUCKET)
+    # Expanding multiplies rows, so the pieces are first spread over enough partitions
+    # for the expanded output (a fixed count, which adaptive execution keeps).
+    total = pieces.agg(F.sum(_COPIES)).first()[0] or 0
+    parts = max(df.sparkSession.sparkContext.defaultParallelism,
+                -(-total // rows_per_partition))
+    numbered = numbered.repartition(int(parts), _BUCKET, "_local_end")
     first = (F.lit(start) + F.col("_offset") + F.col("_local_end") - F.col(_COPIES))
     out = numbered.withColumn(
         "_pos", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - 1)))
@@ -96,6 +108,8 @@ def assign_ids_in_order(df: DataFrame, keys: list[str], name: str = "id",
     """
     lead, rest = keys[0], keys[1:]
     cols = df.columns
+    # Read twice below (numbering and group sizes), so computed once.
+    df = df.checkpoint(eager=True)
     if rest:
         within = Window.partitionBy(lead).orderBy(*[F.col(k).asc_nulls_first() for k in rest])
         local = df.withColumn("_pos", F.row_number().over(within))

@@ -18,6 +18,8 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str,
                       max_samples: int = 50_000, seed: int = 7) -> DataFrame:
     """Add ``name`` = 1..N by ascending ``order_cols`` (which must be unique and non-NULL)."""
     key = F.struct(*[F.col(c) for c in order_cols])
+    # Read three times below (sample, numbering, bucket sizes), so computed once.
+    df = df.checkpoint(eager=True)
     sample = (df.select(*order_cols).sample(fraction=sample_fraction, seed=seed)
               .limit(max_samples).collect())
     sample = sorted(tuple(r) for r in sample)

@@ -66,7 +66,8 @@ def parse_int_report(shapes: DataFrame) -> DataFrame:
 
 def shape_areas(shapes: DataFrame) -> DataFrame:
     """Every entry's area, its ascending rank among computed areas, and the grand total."""
-    areas = with_areas(shapes).select("shape_id", "shape", "area")
+    # Read three times (ranked rows, unranked rows, total), so computed once.
+    areas = with_areas(shapes).select("shape_id", "shape", "area").checkpoint(eager=True)
     ranked = global_row_number(areas.filter(F.col("area").isNotNull()), ["area", "shape_id"],
                                "area_rank")
     unranked = areas.filter(F.col("area").isNull()).withColumn(

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -65,6 +66,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Small shuffles of CPU-heavy rows keep more than one or two partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256KB")
     # JSON objects may repeat a key; the last value wins, as in most JSON readers.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
