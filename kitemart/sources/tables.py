@@ -118,9 +118,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     limit = int(spark.conf.get(SPREAD_BELOW_BYTES, str(_DEFAULT_SPREAD_BELOW)))
     size = input_bytes(spark, path)
     if size is not None and size < limit:
-        # Hash of the row's columns: deterministic on recomputation without the sort a
-        # round-robin repartition needs for that.
-        df = df.repartition(spark.sparkContext.defaultParallelism, *df.columns)
+        # Round-robin, which references no column: the scan still reads only the
+        # columns a query uses, and filters are still pushed into it.
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
