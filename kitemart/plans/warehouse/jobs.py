@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitemart.operators.keys import foreign_key_check, primary_key_check
 from kitemart.plans.warehouse import builders as B
 from kitemart.session import fresh_location, prepare
-from kitemart.sources.sinks import new_run_id, write_manifest, write_new
+from kitemart.sources.sinks import new_run_id, publish, write_manifest, write_new
 from kitemart.sources.tables import WarehouseSources, warehouse_sources
 
 
@@ -91,9 +91,9 @@ def build_warehouse(spark: SparkSession, src: WarehouseSources, target: str,
                     run_id: str | None = None) -> tuple[str, DataFrame]:
     """Materialise the six warehouse tables under ``<target>/<run id>/<table>``.
 
-    Every table is computed once into the shared checkpoint folder, key-checked, and
-    only then written; a failed check raises :class:`KeyViolation` and that table is
-    not written. The daily fact is built from the stored ``dim_user`` and user fact.
+    Every table is computed once into ``<run>/_staging/<table>``, key-checked there, and
+    only then published under its name by a rename; a failed check raises
+    :class:`KeyViolation` and the table never appears under its name. The daily fact is built from the stored ``dim_user`` and user fact.
     A manifest with the row counts is written last, so a stopped run is recognisable
     and a rerun writes a complete new set with every table's rows exactly once.
     Returns the run folder and the manifest rows.
@@ -102,14 +102,16 @@ def build_warehouse(spark: SparkSession, src: WarehouseSources, target: str,
     counts: list[tuple[str, int]] = []
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        staged = df.checkpoint(eager=True)
+        staging = f"{run_path}/_staging/{name}"
+        write_new(df, staging)
+        staged = spark.read.parquet(staging)
         _check_keys(name, staged)
         if name == "fact_user_performance":
             orphans = foreign_key_check(staged, "user_id", src.users, "id")
             if not orphans.isEmpty():
                 raise KeyViolation("fact_user_performance.user_id not in users.id")
         path = f"{run_path}/{name}"
-        write_new(staged, path)
+        publish(spark, staging, path)
         stored = spark.read.parquet(path)
         counts.append((name, stored.count()))
         return stored

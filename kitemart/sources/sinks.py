@@ -77,3 +77,22 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict,
 
 def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict) -> DataFrame:
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Make a staged output visible under its final path with one file-system rename.
+
+    The final path must not exist. Nothing is copied or removed; on file systems with
+    atomic renames the table appears whole or not at all.
+    """
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(staged)
+    dst = jvm.org.apache.hadoop.fs.Path(final)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(dst):
+        raise FileExistsError(final)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {staged} as {final}")

@@ -86,7 +86,7 @@ def table_path(root: str, name: str) -> str:
 
 
 SPREAD_BELOW_BYTES = "spark.kitemart.spreadBelowBytes"
-_DEFAULT_SPREAD_BELOW = 64 * 1024 * 1024
+_DEFAULT_SPREAD_BELOW = 0
 
 
 def input_bytes(spark: SparkSession, path: str) -> int | None:
@@ -103,11 +103,11 @@ def input_bytes(spark: SparkSession, path: str) -> int | None:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema.
 
-    A table whose files are smaller than ``spark.kitemart.spreadBelowBytes`` (64 MB by
-    default) often sits in one Parquet row group, which one task would then process
-    alone; such a table is spread over the cluster's cores right after the scan. The
-    size is checked first, so large tables are read as they are, without a shuffle.
-    Filters and column pruning still reach the scan.
+    A table whose files are smaller than ``spark.kitemart.spreadBelowBytes`` (off by
+    default) may sit in one Parquet row group, which one task would then process
+    alone; when set, such a table is spread over the cluster's cores right after the
+    scan. The size is checked first, so large tables are read as they are, without a
+    shuffle. Filters and column pruning still reach the scan.
     """
     schema = SCHEMAS.get(name)
     reader = spark.read
