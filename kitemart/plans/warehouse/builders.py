@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kitemart.functions.expressions import (full_name, json_array_text, mean_of_three,
                                             week_start, year_difference)
 from kitemart.operators.keys import assign_ids, assign_ids_in_order
+from kitemart.operators.skew import salted_join
 from kitemart.sources.tables import WarehouseSources
 
 AD_COLUMNS = ["id", "ads_id", "device_type", "device_id", "timestamp"]
@@ -142,7 +143,9 @@ def dim_user_weighted(src: WarehouseSources) -> DataFrame:
         .cast("long").alias("profile_copies"))
     events = src.events.filter(F.col("user_id").isNotNull()).select(
         "user_id", "event_type", "timestamp", "event_data")
-    with_events = events.join(profile, events["user_id"] == profile["uid"], "inner")
+    # One account may hold a large share of all events: its rows are salted over several
+    # tasks when they exceed one task's share, and the profile rows repeated per salt.
+    with_events = salted_join(events, profile, "user_id", "uid", "inner")
     without_events = profile.join(events, profile["uid"] == events["user_id"], "left_anti")
     cols = ["name", "email", "gender", "age", "ads_source"]
     matched = with_events.select(
@@ -245,7 +248,7 @@ def user_fact_columns(u: DataFrame) -> DataFrame:
 
 
 def _fallback_activity(reg: Column, T_: Column, C_p: Column) -> Column:
-    """The registration-or-fallback part of last activity, in the original's order."""
+    """The registration-or-fallback part of last activity, in the source warehouse's order."""
     after_ads = F.when((C_p == 0) | F.coalesce("a_null", F.lit(False)),
                        F.coalesce(F.col("k_max"), F.col("ev_max")))
     after_tx = F.when((T_ == 0) | F.coalesce("null_date", F.lit(False)),

@@ -103,3 +103,15 @@ def test_build_warehouse_stores_each_table_once(spark, tmp_path):
     assert run2 != run_path
     assert sorted(map(tuple, manifest2.collect())) == sorted(map(tuple, manifest.collect()))
     assert spark.read.parquet(f"{run_path}/dim_user").count() == counts["dim_user"]
+
+
+def test_dim_user_same_rows_when_hot_users_are_salted(spark, monkeypatch):
+    from kitemart.operators import skew
+    src = warehouse_sources(spark, data_root("odd"))
+    plain = B.dim_user_weighted(src)
+    real = skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda df, key, **kw: real(df, key, rows_per_task=200))
+    salted = B.dim_user_weighted(src)
+    a = plain.groupBy(*plain.columns).count()
+    b = salted.groupBy(*salted.columns).count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
