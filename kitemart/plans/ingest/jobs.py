@@ -99,6 +99,50 @@ def run_ingest(spark: SparkSession, pages: DataFrame, responses: DataFrame, targ
     return rows, spark.read.parquet(f"{run}/status")
 
 
+def fetch_pages(urls: DataFrame, transport_factory=UrllibTransport,
+                partitions: int = 8) -> DataFrame:
+    """GET each URL once; rows shaped like stored crawls (url, fetched_at, http_status, html)."""
+    fetched = http_fetch(urls.select("url").distinct(), "url", transport_factory,
+                         partitions=partitions)
+    return fetched.select("url", F.localtimestamp().alias("fetched_at"),
+                          F.col("status").alias("http_status"),
+                          F.when(F.col("status") == 200, F.col("body")).alias("html"))
+
+
+def fetch_geocodes(names: DataFrame, endpoint: str, api_key: str | None,
+                   transport_factory=UrllibTransport, partitions: int = 8) -> DataFrame:
+    """Look each distinct name up once (GET ``endpoint?q=<name>&key=<api_key>``); rows
+    shaped like stored answers (query, fetched_at, http_status, body). The key is added
+    on the workers and never stored."""
+    queries = names.select(F.col("country").alias("query")).filter(F.col("query").isNotNull()).distinct()
+    requests = queries.select("query", F.lit(endpoint).alias("url"),
+                              F.create_map(F.lit("q"), F.col("query")).alias("params"))
+    fetched = http_fetch(requests, "url", transport_factory, params_col="params",
+                         partitions=partitions,
+                         secret_params={"key": api_key} if api_key else None, keep=["query"])
+    return fetched.select("query", F.localtimestamp().alias("fetched_at"),
+                          F.col("status").alias("http_status"), "body")
+
+
+def run_live_ingest(spark: SparkSession, urls: DataFrame, endpoint: str, api_key: str | None,
+                    target: str, table: str = "country", transport_factory=UrllibTransport,
+                    partitions: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Fetch the pages and the geocoder answers over HTTP, then run the stored-input ingest.
+
+    Raw pages and raw answers are written before anything is parsed, so later steps and
+    reruns read them from storage instead of calling the services again.
+    """
+    staging = f"{target.rstrip('/')}/fetched/{uuid.uuid4().hex[:12]}"
+    fetch_pages(urls, transport_factory, partitions).write.mode("errorifexists").parquet(
+        f"{staging}/pages")
+    pages = spark.read.parquet(f"{staging}/pages")
+    names = B.country_rows(B.extracted_rows(B.page_latest_fetch(pages)))
+    fetch_geocodes(names, endpoint, api_key, transport_factory, partitions).write.mode(
+        "errorifexists").parquet(f"{staging}/responses")
+    responses = spark.read.parquet(f"{staging}/responses")
+    return run_ingest(spark, pages, responses, target, table)
+
+
 def country_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     pages, responses = _inputs(spark, root)
     table = f"country_{uuid.uuid4().hex[:8]}"

@@ -16,9 +16,6 @@ from typing import Iterator, Protocol
 
 from pyspark.sql import DataFrame
 
-FETCH_SCHEMA = "url string, status int, body string, error string"
-
-
 class Transport(Protocol):
     def get(self, url: str, params: dict | None = None) -> tuple[int | None, str | None, str | None]:
         ...
@@ -65,15 +62,22 @@ class UrllibTransport:
 
 def http_fetch(df: DataFrame, url_col: str = "url", transport_factory=UrllibTransport,
                params_col: str | None = None, partitions: int = 8,
-               secret_params: dict | None = None) -> DataFrame:
-    """GET every URL of ``df``; returns ``url, status, body, error`` per input row.
+               secret_params: dict | None = None, keep: list[str] | None = None) -> DataFrame:
+    """GET every URL of ``df``; returns ``url, status, body, error`` per input row, after
+    the ``keep`` columns, which are copied through.
 
     ``params_col`` names an optional map<string,string> column of query parameters.
     ``secret_params`` (such as an API key) are added to every request on the workers
     and never appear in the output; error texts are scrubbed of their values.
     """
-    cols = [url_col] + ([params_col] if params_col else [])
+    from pyspark.sql import types as T
+
+    keep = [c for c in (keep or []) if c != url_col]
+    cols = list(dict.fromkeys([url_col] + ([params_col] if params_col else []) + keep))
     secrets = dict(secret_params or {})
+    schema = T.StructType([df.schema[c] for c in keep] + [
+        T.StructField("url", T.StringType()), T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()), T.StructField("error", T.StringType())])
 
     def fetch(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -88,7 +92,7 @@ def http_fetch(df: DataFrame, url_col: str = "url", transport_factory=UrllibTran
                 if error:
                     for value in secrets.values():
                         error = error.replace(str(value), "***")
-                out.append((url, status, body, error))
-            yield pd.DataFrame(out, columns=["url", "status", "body", "error"])
+                out.append([pdf[c].iloc[i] for c in keep] + [url, status, body, error])
+            yield pd.DataFrame(out, columns=keep + ["url", "status", "body", "error"])
 
-    return df.select(*cols).repartition(partitions).mapInPandas(fetch, FETCH_SCHEMA)
+    return df.select(*cols).repartition(partitions).mapInPandas(fetch, schema)

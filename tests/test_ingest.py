@@ -135,3 +135,34 @@ def test_ingest_appends_and_upsert_is_idempotent(spark, tmp_path, data_dir):
     again = J.upsert_countries(spark, rows, target)
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     assert len(J._country_commits(spark, target)) == 1
+
+
+class FakeWeb:
+    """Made-up site and geocoder for the test: two pages and answers for two names."""
+
+    PAGE = ('<table class="cats"><tr><th>Country</th><th>Cats</th></tr>'
+            "<tr><td>Aland</td><td>1</td></tr><tr><td>Bo'ria</td><td>2</td></tr>"
+            "<tr><td>Aland</td><td>3</td></tr><tr><td>Nowhere</td><td>4</td></tr></table>")
+    ANSWERS = {"Aland": '{"results":[{"components":{"country_code":"al"},"geometry":{"lat":1,"lng":2}}]}',
+               "Bo'ria": '{"results":[{"components":{},"geometry":{"lat":3,"lng":4}}]}',
+               "Nowhere": '{"results":[]}'}
+    calls = []
+
+    def get(self, url, params=None):
+        if url.startswith("https://geo.test"):
+            assert params["key"] == "k-test"
+            return 200, self.ANSWERS[params["q"]], None
+        return (200, self.PAGE, None) if url.endswith("/1") else (503, None, "HTTP 503")
+
+
+def test_live_ingest_with_fake_services(spark, tmp_path):
+    urls = spark.createDataFrame([("https://pets.test/1",), ("https://pets.test/2",)], "url string")
+    rows, report = J.run_live_ingest(spark, urls, "https://geo.test/v1", "k-test",
+                                     str(tmp_path / "live"), "country_live", FakeWeb, partitions=2)
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [("Aland", "al", 1.0, 2.0), ("Aland", "al", 1.0, 2.0), ("Bo'ria", "", 3.0, 4.0)]
+    statuses = {(r.kind, r.item, r.status) for r in report.collect()}
+    assert ("page", "https://pets.test/2", "fetch_failed") in statuses
+    assert ("name", "Nowhere", "not_found") in statuses
+    responses = spark.read.parquet(str(tmp_path / "live" / "fetched" / "*" / "responses"))
+    assert responses.count() == 3 and "k-test" not in "".join(r.body for r in responses.collect())
