@@ -337,7 +337,8 @@ def daily_fact_from_long(long_form: DataFrame) -> DataFrame:
         lambda p: F.array_repeat(p["event_data"], p["copies"].cast("int"))))
     out = grouped.select("event_date", "event_type", "total_events",
                          json_array_text(expanded).alias("event_data"))
-    return assign_ids_in_order(out, ["event_date", "event_type"], "id")
+    # Ids follow ascending day with undated rows last, the order the fact is listed in.
+    return assign_ids_in_order(out, ["event_date", "event_type"], "id", nulls_last=True)
 
 
 def fact_daily_event_performance(src: WarehouseSources) -> DataFrame:

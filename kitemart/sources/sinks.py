@@ -51,6 +51,14 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     spark.sql(f"CREATE TABLE {guard}{name} ({cols}) USING parquet{where}")
 
 
+def create_table_as_select(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Create a catalog table from a query's result; fails if the table exists."""
+    writer = df.write.mode("errorifexists").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+
+
 def insert_select(df: DataFrame, table: str, spark: SparkSession) -> None:
     """Append to a catalog table, casting and ordering columns to its schema."""
     target = spark.table(table).schema

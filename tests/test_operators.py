@@ -95,3 +95,21 @@ def test_session_numbers_across_blocks(spark):
         ts = sorted(t for u, t in rows if u == user)
         gaps = sorted((r._us - r._prev) for r in prev if r.u == user and r._prev is not None)
         assert gaps == sorted(int((b - a).total_seconds() * 1e6) for a, b in zip(ts, ts[1:]))
+
+
+def test_assign_ids_in_order_nulls_last(spark):
+    df = spark.createDataFrame([(None, "a"), (2, None), (1, "b"), (2, "a")], "d int, t string")
+    got = {(r.d, r.t): r.id for r in assign_ids_in_order(df, ["d", "t"], nulls_last=True).collect()}
+    assert got == {(1, "b"): 1, (2, "a"): 2, (2, None): 3, (None, "a"): 4}
+
+
+def test_catalog_sinks(spark, tmp_path):
+    from kitemart.sources.sinks import create_table, create_table_as_select, insert_select
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    create_table(spark, "sink_t", schema, str(tmp_path / "sink_t"))
+    create_table(spark, "sink_t", schema, str(tmp_path / "sink_t"))
+    insert_select(spark.createDataFrame([("x", 1)], "v string, k int"), "sink_t", spark)
+    assert [tuple(r) for r in spark.table("sink_t").collect()] == [(1, "x")]
+    create_table_as_select(spark.table("sink_t"), "sink_copy", str(tmp_path / "sink_copy"))
+    assert spark.table("sink_copy").count() == 1
