@@ -195,3 +195,33 @@ def user_engagement_direct(src: WarehouseSources) -> DataFrame:
                    F.col("ev_max")).alias("last_activity"),
         tt.alias("total_transactions"), ta.alias("total_ads_clicks"), te.alias("total_events"),
         mean_of_three(tt + ta + te).alias("engagement_score"))
+
+
+def session_conversion_rate(src: WarehouseSources, gap_seconds: int = 1800) -> DataFrame:
+    """Per day of session start: sessions, sessions holding a conversion, and their share."""
+    sessions = sessions_of(src.events, gap_seconds)
+    out = sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("conversions") > 0).alias("converting_sessions"))
+    return out.withColumn("conversion_rate", F.col("converting_sessions") / F.col("sessions"))
+
+
+def warehouse_reconciliation(src: WarehouseSources) -> DataFrame:
+    """Per user, the user fact's totals beside the plain totals and how much each is inflated.
+
+    A ratio is NULL when the plain total is 0.
+    """
+    from kitemart.plans.warehouse.builders import fact_user_performance
+    fact = fact_user_performance(src).select(
+        "user_id", F.col("total_transactions").alias("fact_transactions"),
+        F.col("total_ads_clicks").alias("fact_ads_clicks"),
+        F.col("total_events").alias("fact_events"))
+    plain = user_engagement_direct(src).select(
+        "user_id", F.col("total_transactions").alias("plain_transactions"),
+        F.col("total_ads_clicks").alias("plain_ads_clicks"),
+        F.col("total_events").alias("plain_events"))
+    out = fact.join(plain, "user_id")
+    for m in ("transactions", "ads_clicks", "events"):
+        out = out.withColumn(f"{m}_inflation", F.when(
+            F.col(f"plain_{m}") > 0, F.col(f"fact_{m}") / F.col(f"plain_{m}")))
+    return out

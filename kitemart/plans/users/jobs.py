@@ -67,3 +67,11 @@ def weekly_retention_job(spark: SparkSession, root: str) -> DataFrame:
 
 def user_engagement_direct_job(spark: SparkSession, root: str) -> DataFrame:
     return B.user_engagement_direct(warehouse_sources(prepare(spark), root))
+
+
+def session_conversion_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.session_conversion_rate(warehouse_sources(prepare(spark), root))
+
+
+def warehouse_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.warehouse_reconciliation(warehouse_sources(prepare(spark), root))
