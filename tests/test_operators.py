@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from kitemart.operators.keys import (assign_ids, assign_ids_in_order, foreign_key_check,
                                      primary_key_check)
