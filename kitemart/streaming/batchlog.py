@@ -1,7 +1,7 @@
 """A commit log for ``foreachBatch`` outputs: exactly-once results from at-least-once calls.
 
-Each micro-batch writes its parts into a folder of its own and then a commit record
-naming the batch id. Readers take only committed parts, one per batch id, so a batch
+Each micro-batch writes its rows under ``tables/<name>/part=<part id>`` and then a commit
+record naming the batch id and part. Readers take only committed parts, one per batch id, so a batch
 that Spark replays after a failure is skipped once committed, and the parts of a
 batch that stopped midway are never read. Nothing is rewritten or removed.
 """
@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT = "batch_id long, part string"
 
@@ -36,14 +37,21 @@ class BatchLog:
         return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
     def path(self, part: str, name: str) -> str:
-        return f"{self.location}/parts/{part}/{name}"
+        return f"{self.location}/tables/{name}/part={part}"
 
     def commit(self, batch_id: int, part: str) -> None:
         record = self.spark.createDataFrame([(batch_id, part)], _COMMIT)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.location}/commits/{part}")
 
     def read(self, name: str, schema: str) -> DataFrame:
-        paths = [self.path(p, name) for _, p in sorted(self.commits().items())]
-        if not paths:
+        """Rows of ``name`` from committed parts only. Parts are the top partition level
+        of one folder per name, so the filter prunes whole parts at listing time."""
+        parts = sorted(self.commits().values())
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        try:
+            df = self.spark.read.schema(f"{schema}, part string").parquet(
+                f"{self.location}/tables/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.filter(F.col("part").isin(*parts)).drop("part")

@@ -53,11 +53,39 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
 
 # ---------------------------------------------------------------- dedup
 
+STORED_EVENTS = EVENT_SCHEMA + ", event_day date"
+MEMBERS = "event_date date, event_type string, user_id bigint"
+
+
+def _in_values(col: str, values: list) -> Column:
+    """``col`` is one of ``values`` (NULL included when listed), for partition pruning."""
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(*known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in values else cond
+
+
+def _touched(df: DataFrame, col: str) -> list:
+    """Distinct values of a day or week column in one batch: bounded by its time span."""
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def _new_events(log: BatchLog, batch: DataFrame) -> DataFrame:
-    """Events of ``batch`` not stored by an earlier committed batch, first arrival each."""
-    firsts = batch.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
-    seen = log.read("events", EVENT_SCHEMA).select(*EVENT_KEY)
-    return firsts.join(seen, _null_safe(firsts, seen, EVENT_KEY), "left_anti")
+    """Events of ``batch`` not stored by an earlier committed batch, first arrival each.
+
+    The store is partitioned by event day, and only the days present in the batch are
+    read back, so the check does not grow with the whole history.
+    """
+    firsts = (batch.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
+              .withColumn("event_day", F.to_date("timestamp")))
+    firsts = firsts.checkpoint(eager=True)
+    days = _touched(firsts, "event_day")
+    seen = log.read("events", STORED_EVENTS).filter(_in_values("event_day", days))
+    seen = seen.select(*EVENT_KEY, "event_day")
+    return firsts.join(seen, _null_safe(firsts, seen, EVENT_KEY + ["event_day"]), "left_anti")
+
+
+def _write_events(events: DataFrame, path: str) -> None:
+    events.write.partitionBy("event_day").parquet(path)
 
 
 def start_event_dedup(stream: DataFrame, store: str, checkpoint: str):
@@ -69,14 +97,14 @@ def start_event_dedup(stream: DataFrame, store: str, checkpoint: str):
         if batch_id in log.commits():
             return
         part = log.new_part(batch_id)
-        _new_events(log, batch).write.parquet(log.path(part, "events"))
+        _write_events(_new_events(log, batch), log.path(part, "events"))
         log.commit(batch_id, part)
 
     return _run(stream, handle, checkpoint, "event_dedup")
 
 
 def event_dedup_result(spark: SparkSession, store: str) -> DataFrame:
-    return BatchLog(spark, store).read("events", EVENT_SCHEMA)
+    return BatchLog(spark, store).read("events", STORED_EVENTS).drop("event_day")
 
 
 # ---------------------------------------------------------------- daily counts
@@ -95,9 +123,10 @@ def start_daily_event_counts(stream: DataFrame, store: str, checkpoint: str,
             return
         kept = batch.filter(F.col("timestamp").isNotNull() & within_delay(max_delay_days))
         fresh = _new_events(log, kept).checkpoint(eager=True)
-        dated = fresh.withColumn("event_date", F.to_date("timestamp"))
+        dated = fresh.withColumn("event_date", F.col("event_day"))
         members = dated.filter(F.col("user_id").isNotNull()).select(*DAILY, "user_id").distinct()
-        known = log.read("members", "event_date date, event_type string, user_id bigint")
+        days = _touched(dated, "event_date")
+        known = log.read("members", MEMBERS).filter(_in_values("event_date", days))
         members = members.join(known, _null_safe(members, known, DAILY + ["user_id"]), "left_anti")
         members = members.checkpoint(eager=True)
         events = dated.groupBy(*DAILY).agg(F.count(F.lit(1)).alias("events"))
@@ -106,8 +135,8 @@ def start_daily_event_counts(stream: DataFrame, store: str, checkpoint: str,
             events["event_date"], events["event_type"], "events",
             F.coalesce("users", F.lit(0)).alias("users"))
         part = log.new_part(batch_id)
-        fresh.write.parquet(log.path(part, "events"))
-        members.write.parquet(log.path(part, "members"))
+        _write_events(fresh, log.path(part, "events"))
+        members.write.partitionBy("event_date").parquet(log.path(part, "members"))
         delta.write.parquet(log.path(part, "counts"))
         log.commit(batch_id, part)
 
@@ -139,7 +168,10 @@ def start_weekly_ads_counts(facebook: DataFrame, instagram: DataFrame, store: st
         rows = batch.filter(F.col("timestamp").isNotNull()).withColumn(
             "week_start", F.trunc(F.to_date("timestamp"), "week"))
         devices = rows.filter(F.col("device_id").isNotNull()).select(*WEEKLY, "device_id").distinct()
+        devices = devices.checkpoint(eager=True)
+        weeks = _touched(devices, "week_start")
         known = log.read("devices", "week_start date, ads_id string, device_type string, device_id string")
+        known = known.filter(_in_values("week_start", weeks))
         devices = devices.join(known, _null_safe(devices, known, WEEKLY + ["device_id"]), "left_anti")
         devices = devices.checkpoint(eager=True)
         exposures = rows.groupBy(*WEEKLY).agg(F.count(F.lit(1)).alias("exposures"))
@@ -147,7 +179,7 @@ def start_weekly_ads_counts(facebook: DataFrame, instagram: DataFrame, store: st
         delta = exposures.join(new_devices, _null_safe(exposures, new_devices, WEEKLY), "left").select(
             *[exposures[c] for c in WEEKLY], "exposures", F.coalesce("devices", F.lit(0)).alias("devices"))
         part = log.new_part(batch_id)
-        devices.write.parquet(log.path(part, "devices"))
+        devices.write.partitionBy("week_start").parquet(log.path(part, "devices"))
         delta.write.parquet(log.path(part, "counts"))
         log.commit(batch_id, part)
 
