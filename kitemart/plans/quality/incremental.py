@@ -1,27 +1,27 @@
 """A daily event-count table kept current by incremental runs.
 
-Layout under the table's location:
+Each run takes the rows received after the last committed mark, up to a cutoff, and
+stores through a commit log (see :mod:`kitemart.streaming.batchlog`):
 
-* ``deltas/<run>/counts``  -- per (event_date, event_type): rows and new distinct users
-* ``deltas/<run>/members`` -- the (event_date, event_type, user_id) triples first seen
-* ``commits/<run>``        -- written last: the run id and the received_at it reached
+* ``counts``  -- per (event_date, event_type) it touched: rows and newly seen users
+* ``members`` -- the (event_date, event_type, user_id) triples first seen, partitioned by
+  day so that a run reads back only the days it touches
 
-A run takes the rows received after the last committed mark, up to a cutoff, and
-writes only the groups they touch. Only committed runs are read, so a run stopped
-midway is ignored and its rows are taken again by the next run: nothing is lost or
-counted twice, and no file is ever rewritten or removed.
+and then a commit record with the received_at it reached. Only committed runs are read,
+so a run stopped midway is ignored and its rows are taken again by the next run:
+nothing is lost or counted twice, and no file is ever rewritten or removed.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitemart.streaming.batchlog import BatchLog
+
 GROUP = ["event_date", "event_type"]
-_COMMIT_SCHEMA = "run_no long, run_id string, received_to string"
+MEMBERS = "event_date date, event_type string, user_id bigint"
+COUNTS = "event_date date, event_type string, events bigint, users bigint"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -32,68 +32,59 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+def _in_days(days: list):
+    known = [d for d in days if d is not None]
+    cond = F.col("event_date").isin(*known) if known else F.lit(False)
+    return cond | F.col("event_date").isNull() if None in days else cond
+
+
 class DailyEventCounts:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.log = BatchLog(spark, location)
 
     def commits(self) -> list:
-        try:
-            rows = (self.spark.read.schema(_COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(f"{self.location}/commits").collect())
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["run_no"])
+        return self.log.records()
 
     def watermark(self):
-        commits = self.commits()
-        return commits[-1]["received_to"] if commits else None
-
-    def _committed(self, part: str) -> DataFrame | None:
-        paths = [f"{self.location}/deltas/{c['run_id']}/{part}" for c in self.commits()]
-        return self.spark.read.parquet(*paths) if paths else None
+        records = self.commits()
+        return records[-1]["mark"] if records else None
 
     def run(self, events: DataFrame, cutoff=None) -> str | None:
         """Count the rows received after the last mark and up to ``cutoff`` (inclusive)."""
-        commits = self.commits()
-        mark = commits[-1]["received_to"] if commits else None
+        records = self.commits()
+        mark = records[-1]["mark"] if records else None
         batch = events
         if mark is not None:
             batch = batch.filter(F.col("received_at") > F.lit(mark).cast("timestamp_ntz"))
         if cutoff is not None:
             batch = batch.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz"))
         batch = batch.select(F.to_date("timestamp").alias("event_date"), "event_type",
-                             "user_id", "received_at")
+                             "user_id", "received_at").checkpoint(eager=True)
         reached = batch.agg(F.max("received_at")).first()[0]
         if reached is None:
             return mark
-        run_no = (commits[-1]["run_no"] + 1) if commits else 1
-        run_id = f"{run_no:06d}-{uuid.uuid4().hex[:8]}"
+        run_no = (records[-1]["batch_id"] + 1) if records else 1
         members = (batch.filter(F.col("user_id").isNotNull())
                    .select(*GROUP, "user_id").distinct())
-        seen = self._committed("members")
-        if seen is not None:
-            members = members.join(seen, _null_safe(members, seen, GROUP + ["user_id"]),
-                                   "left_anti")
+        # The days of one run: bounded by the time span its rows cover.
+        days = [r[0] for r in batch.select("event_date").distinct().collect()]
+        seen = self.log.read("members", MEMBERS).filter(_in_days(days))
+        members = members.join(seen, _null_safe(members, seen, GROUP + ["user_id"]), "left_anti")
         members = members.checkpoint(eager=True)
         rows = batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("events"))
         new_users = members.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("users"))
         delta = rows.join(new_users, _null_safe(rows, new_users, GROUP), "left").select(
             rows["event_date"], rows["event_type"], "events",
             F.coalesce("users", F.lit(0)).alias("users"))
-        base = f"{self.location}/deltas/{run_id}"
-        members.write.mode("errorifexists").parquet(f"{base}/members")
-        delta.write.mode("errorifexists").parquet(f"{base}/counts")
+        part = self.log.new_part(run_no)
+        members.write.partitionBy("event_date").parquet(self.log.path(part, "members"))
+        delta.write.parquet(self.log.path(part, "counts"))
         stamp = reached.isoformat(sep=" ")
-        commit = self.spark.createDataFrame([(run_no, run_id, stamp)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("errorifexists").json(f"{self.location}/commits/{run_id}")
+        self.log.commit(run_no, part, stamp)
         return stamp
 
     def table(self) -> DataFrame:
-        counts = self._committed("counts")
-        if counts is None:
-            return self.spark.createDataFrame(
-                [], "event_date date, event_type string, events bigint, users bigint")
+        counts = self.log.read("counts", COUNTS)
         return counts.groupBy(*GROUP).agg(F.sum("events").cast("long").alias("events"),
                                           F.sum("users").cast("long").alias("users"))

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT = "batch_id long, part string"
+_COMMIT = "batch_id long, part string, mark string"
 
 
 class BatchLog:
@@ -22,16 +22,20 @@ class BatchLog:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def commits(self) -> dict[int, str]:
+    def records(self) -> list:
+        """Commit records (batch_id, part, mark), one per batch id, in batch order."""
         try:
             rows = (self.spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
                     .json(f"{self.location}/commits").collect())
         except AnalysisException:
-            return {}
-        out: dict[int, str] = {}
+            return []
+        first: dict[int, object] = {}
         for r in sorted(rows, key=lambda r: r["part"]):
-            out.setdefault(r["batch_id"], r["part"])
-        return out
+            first.setdefault(r["batch_id"], r)
+        return [first[k] for k in sorted(first)]
+
+    def commits(self) -> dict[int, str]:
+        return {r["batch_id"]: r["part"] for r in self.records()}
 
     def new_part(self, batch_id: int) -> str:
         return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
@@ -39,8 +43,8 @@ class BatchLog:
     def path(self, part: str, name: str) -> str:
         return f"{self.location}/tables/{name}/part={part}"
 
-    def commit(self, batch_id: int, part: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, part)], _COMMIT)
+    def commit(self, batch_id: int, part: str, mark: str | None = None) -> None:
+        record = self.spark.createDataFrame([(batch_id, part, mark)], _COMMIT)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.location}/commits/{part}")
 
     def read(self, name: str, schema: str) -> DataFrame:

@@ -72,10 +72,11 @@ def test_incremental_table_survives_a_stopped_run(spark, tmp_path):
     events = read_table(spark, data_root("odd"), "user_events")
     table = DailyEventCounts(spark, str(tmp_path / "daily"))
     table.run(events, "2024-06-01 00:00:00")
-    # A run that stops after writing its deltas but before its commit record.
+    # A run that stops after writing its counts but before its commit record.
+    log = table.log
     spark.createDataFrame([(dt.date(2024, 7, 1), "click", 1000, 1000)],
                           "event_date date, event_type string, events long, users long").write.parquet(
-        str(tmp_path / "daily" / "deltas" / "999999-stopped" / "counts"))
+        log.path(log.new_part(2), "counts"))
     stopped = DailyEventCounts(spark, str(tmp_path / "daily"))
     stopped.run(events, "2024-09-01 00:00:00")
     table.run(events)
