@@ -37,6 +37,12 @@ def stacked_ads(src: WarehouseSources, with_platform: bool = False) -> DataFrame
 
 # ---------------------------------------------------------------- summaries
 
+def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Rows per non-NULL ``key`` value, as columns ``k_<name>`` and ``<name>``."""
+    return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("k_" + name))
+            .agg(F.count(F.lit(1)).alias(name)))
+
+
 def transaction_summary(src: WarehouseSources) -> DataFrame:
     """Per user id: T, D, the latest date and whether a NULL date occurs."""
     return (src.transactions.filter(F.col("user_id").isNotNull())
@@ -167,13 +173,10 @@ def dim_user(src: WarehouseSources) -> DataFrame:
 
 def dim_user_fanout(src: WarehouseSources) -> DataFrame:
     """Per user, the number of ``dim_user`` rows and the four counts behind it."""
-    def count_by(df: DataFrame, key: str, name: str) -> DataFrame:
-        return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("k_" + name))
-                .agg(F.count(F.lit(1)).alias(name)))
-    ev = count_by(src.events, "user_id", "events")
-    tx = count_by(src.transactions, "user_id", "transactions")
-    fb = count_by(src.facebook, "id", "fb_rows")
-    ig = count_by(src.instagram, "id", "ig_rows")
+    ev = _count_by(src.events, "user_id", "events")
+    tx = _count_by(src.transactions, "user_id", "transactions")
+    fb = _count_by(src.facebook, "id", "fb_rows")
+    ig = _count_by(src.instagram, "id", "ig_rows")
     u = src.users.select("id", "client_id")
     u = u.join(ev, u["id"] == ev["k_events"], "left")
     u = u.join(tx, u["id"] == tx["k_transactions"], "left")
@@ -192,8 +195,11 @@ def dim_user_fanout(src: WarehouseSources) -> DataFrame:
 def _user_fact_inputs(src: WarehouseSources) -> DataFrame:
     """Each users row with its own summaries and the primed ones of its client_id."""
     users = src.users.select("id", "client_id", "register_date")
-    tx = transaction_summary(src)
-    ev = event_summary(src)
+    # Each summary is joined twice (by the user's own id and by its client_id) with
+    # different columns, which Spark would plan as two scans of the source; the
+    # summaries, one row per id, are materialised once instead.
+    tx = transaction_summary(src).checkpoint(eager=True)
+    ev = event_summary(src).checkpoint(eager=True)
     ad = ad_client_summary(src)
 
     # Per user v: C, G and the ad times behind C (present only when v has transactions).
@@ -303,10 +309,16 @@ def daily_event_long(src: WarehouseSources) -> DataFrame:
 
     Each event of a users row appears ``T+ * Fb+ * Ig+`` times in ``dim_user``.
     """
-    fanout = dim_user_fanout(src).select(
-        F.col("user_id").alias("uid"),
-        (at_least_one(F.col("transactions")) * at_least_one(F.col("fb_rows"))
-         * at_least_one(F.col("ig_rows"))).alias("m"))
+    tx = _count_by(src.transactions, "user_id", "transactions")
+    fb = _count_by(src.facebook, "id", "fb_rows")
+    ig = _count_by(src.instagram, "id", "ig_rows")
+    u = src.users.select("id", "client_id")
+    u = (u.join(tx, u["id"] == tx["k_transactions"], "left")
+         .join(fb, u["client_id"] == fb["k_fb_rows"], "left")
+         .join(ig, u["client_id"] == ig["k_ig_rows"], "left"))
+    fanout = u.select(F.col("id").alias("uid"),
+                      (at_least_one(F.col("transactions")) * at_least_one(F.col("fb_rows"))
+                       * at_least_one(F.col("ig_rows"))).alias("m"))
     events = src.events.filter(F.col("user_id").isNotNull() & F.col("event_type").isNotNull()
                                & F.col("event_data").isNotNull())
     pre = (events.groupBy("user_id", F.to_date("timestamp").alias("event_date"),
