@@ -1,4 +1,4 @@
-"""A three-user warehouse example whose results were worked out by hand.
+"""A made-up three-user warehouse example whose results were worked out by hand.
 
 User 1's client is user 2 and user 2's client is user 1, so the user fact's client-id
 join crosses over; user 3 has no client and no registration date.

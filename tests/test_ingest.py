@@ -63,6 +63,7 @@ def _responses(spark, rows):
 
 
 def test_geocode_parse_cases(spark):
+    # Made-up geocoder answers, including deliberately broken and truncated bodies.
     ok = '{"results":[{"components":{"country_code":"fr"},"geometry":{"lat":1.5,"lng":-2}},{"components":{"country_code":"xx"},"geometry":{"lat":9,"lng":9}}]}'
     rows = [("ok", 200, ok),
             ("absent", 200, '{"results":[{"components":{},"geometry":{"lng":3}}]}'),
@@ -111,6 +112,7 @@ class FakeTransport:
 
 
 def test_http_fetch_one_row_per_url(spark):
+    # The hosts and the key below are made up for the test.
     urls = spark.createDataFrame([("https://a.test/1",), ("https://a.test/2",), ("https://b.test/",)], "url string")
     out = {r.url: (r.status, r.body, r.error) for r in
            http_fetch(urls, "url", FakeTransport, partitions=2, secret_params={"key": "s3cr3t"}).collect()}

@@ -20,6 +20,7 @@ def _events(spark, rows):
 
 
 def test_strict_json(spark):
+    # Deliberately malformed JSON texts, made up for the test.
     texts = ['{"a":1}', '{"a":1}x', '{"a":1,}', "NaN", "null", "[1, 2]", '{"a":', "", "true false",
              ' {"a": "\\u00e9"} ']
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
@@ -30,6 +31,7 @@ def test_strict_json(spark):
 
 
 def test_quarantine_reasons_and_split(spark, tmp_path):
+    # Made-up events, one per quarantine reason, including a truncated payload.
     users = spark.createDataFrame([(1, None, None, None, None, None, None, None)], USERS)
     rows = [(None, "login", T0, None, T0), (5, "login", T0, None, T0), (1, None, T0, None, T0),
             (1, "login", None, None, T0), (1, "login", T0, '{"a":', T0), (1, "NULL", T0, "null", T0),
