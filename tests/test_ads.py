@@ -55,3 +55,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,login)]" in plan
     assert "ReadSchema: struct<user_id:bigint,event_type:string>" in plan
+
+
+def test_user_fact_scans_each_source_once(spark):
+    src = warehouse_sources(spark, data_root("sf0.001"))
+    plan = _plan(WH.fact_user_performance(src))
+    # The ad logs are read directly, so their paths show that file names are visible.
+    assert plan.count("facebook_ads.parquet") == 1 and plan.count("instagram_ads.parquet") == 1
+    for table in ("user_events", "user_transactions"):
+        assert plan.count(f"{table}.parquet") <= 1, table
