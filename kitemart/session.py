@@ -41,17 +41,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
-    The package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``, as ``--py-files`` would do for a submitted job.
+    In local mode, where driver and executors share one machine, the package is zipped
+    into a new temporary folder and added with ``addPyFile``. On a cluster, pass the package with ``--py-files`` or install it
+    on the executors; nothing is shipped from here.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="kitemart-pyfiles-")
     archive = shutil.make_archive(os.path.join(target, "kitemart"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
@@ -61,7 +61,8 @@ def ship_package(spark: SparkSession) -> None:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to a session made elsewhere, and
-    make the package importable on executors."""
+    make the package importable on executors in local mode."""
+    checkpoint_root(spark)
     ship_package(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
