@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from kitemart.plans.ads import builders as ADS
+from kitemart.plans.shapes import builders as SH
 from kitemart.plans.warehouse import builders as WH
 from kitemart.sources.tables import read_table, warehouse_sources
 from tests.compare import data_root
@@ -42,8 +43,10 @@ def _plan(df):
 
 def test_warehouse_plans_stay_in_the_jvm(spark):
     src = warehouse_sources(spark, data_root("sf0.001"))
+    shapes = read_table(spark, data_root("sf0.001"), "shapes")
     for df in (WH.fact_user_performance(src), WH.fact_ads_performance(src),
-               WH.fact_weekly_ads_performance(src), WH.dim_user_fanout(src)):
+               WH.fact_weekly_ads_performance(src), WH.dim_user_fanout(src), WH.dim_user(src),
+               WH.fact_daily_event_performance(src), SH.shape_areas(shapes)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
