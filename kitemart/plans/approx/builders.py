@@ -67,11 +67,9 @@ def top_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Users behind at least ``share`` of all rows, with their row counts.
 
     Counts are exact (a map-side-combined aggregation), which meets any error bound;
-    the total comes from the same aggregation as a one-row table.
+    the row total is one scalar, attached as a literal.
     """
+    total = events.count()
     counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(1))
-    out = counts.filter(F.col("user_id").isNotNull()).withColumn("_k", F.lit(1)).join(
-        F.broadcast(total), "_k")
-    return out.filter(F.col("n") >= F.col("_total") * share).select(
-        "user_id", F.col("n").cast("double").alias("events_approx"))
+    out = counts.filter(F.col("user_id").isNotNull() & (F.col("n") >= F.lit(total * share)))
+    return out.select("user_id", F.col("n").cast("double").alias("events_approx"))

@@ -22,13 +22,11 @@ def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("value").isNull()).alias("nulls"),
             F.count_distinct("value").alias("distinct_values"))
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-            (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"))
-        part = (per_col.withColumn("_k", F.lit(1))
-                .join(F.broadcast(whole.withColumn("_k", F.lit(1))), "_k")
-                .select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls",
-                        "distinct_values",
-                        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows")))
+        # Repeated whole rows of the table: one scalar, attached as a literal.
+        repeated = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0))).first()[0]
+        part = per_col.select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls",
+                              "distinct_values", F.lit(repeated).cast("long").alias("repeated_rows"))
         out = part if out is None else out.unionByName(part)
     return out
 

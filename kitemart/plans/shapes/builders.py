@@ -72,12 +72,12 @@ def shape_areas(shapes: DataFrame) -> DataFrame:
                                "area_rank")
     unranked = areas.filter(F.col("area").isNull()).withColumn(
         "area_rank", F.lit(None).cast("long"))
-    total = areas.agg(F.coalesce(F.sum("area"), F.lit(0)).cast(AREA_TYPE).alias("total_area"))
+    # The grand total is one value: computed by a map-side-combined aggregation and
+    # attached as a literal, with no join.
+    total = areas.agg(F.coalesce(F.sum("area"), F.lit(0)).cast(AREA_TYPE)).first()[0]
     rows = ranked.unionByName(unranked)
-    # One-row aggregate, attached to every row through a broadcast on a constant key.
-    rows = rows.withColumn("_k", F.lit(1)).join(
-        F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    return rows.select("shape_id", "shape", "area", "area_rank", "total_area")
+    return rows.select("shape_id", "shape", "area", "area_rank",
+                       F.lit(total).cast(AREA_TYPE).alias("total_area"))
 
 
 def shape_input_errors(shapes: DataFrame) -> DataFrame:
