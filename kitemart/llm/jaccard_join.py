@@ -266,21 +266,22 @@ def _links(described: DataFrame, percent: int) -> DataFrame:
     families = connected_components(
         entries.join(heads, "entry").where("set_id <> head").select(F.col("set_id").alias("a"), F.col("head").alias("b")))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
-    once = described.groupBy("set_id").agg(F.min("id").alias("id"))
-    members = stored(described.join(once, ["set_id", "id"]).dropDuplicates(["set_id"])
-                     .join(families, F.col("set_id") == F.col("node"))
-                     .select("set_id", "n_shingles", "component", "grams"), "families")
+    once = described.groupBy("set_id").agg(F.min(F.struct("id", "n_shingles")).alias("one")).select("set_id", "one.*")
+    members = stored(once.join(families, F.col("set_id") == F.col("node")).drop("node"), "families")
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("held"))
     total = sizes.agg(F.sum("held")).first()[0] or 0
     bins = 1 + 4 * total // CELL_TOKENS
     parts = sizes.select("component", F.ceil(F.col("held") / CELL_TOKENS).alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    cells = (members.join(parts, "component")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .withColumn("cell", F.when(F.col("parts") == 1, F.struct(
-                 F.pmod(F.xxhash64("component"), F.lit(bins)).alias("family"), F.lit(-1).cast("long").alias("i"),
-                 F.lit(-1).cast("long").alias("j"))).otherwise(F.struct(
-                     F.col("component").alias("family"), F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j")))))
+    # Small families share a cell; a large one gets a cell for each pair of its parts.
+    places = (members.join(parts, "component")
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .withColumn("cell", F.when(F.col("parts") == 1, F.struct(
+                  F.pmod(F.xxhash64("component"), F.lit(bins)).alias("family"), F.lit(-1).cast("long").alias("i"),
+                  F.lit(-1).cast("long").alias("j"))).otherwise(F.struct(
+                      F.col("component").alias("family"), F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))))
+              .select("id", "set_id", "cell.*"))
+    cells = described.where("grams is not null").select("id", "grams").join(places, "id").drop("id")
 
     def link(table: pa.Table) -> pa.Table:
         sets = table.column("set_id").to_numpy()
@@ -289,4 +290,4 @@ def _links(described: DataFrame, percent: int) -> DataFrame:
         root = linked_groups(np.concatenate(parts), edges, percent)
         return pa.table({"a": sets, "b": sets[root]})
 
-    return cells.select("cell.*", "set_id", "grams").groupBy("family", "i", "j").applyInArrow(link, "a long, b long")
+    return cells.groupBy("family", "i", "j").applyInArrow(link, "a long, b long")

@@ -22,24 +22,29 @@ FILTER_BYTES = 32 << 20
 HELD_HASHES = 2 << 20
 
 
+def places(values: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The four bits that stand for each value in a filter of ``bits`` bits."""
+    mixed = mix(values.astype(np.uint64))
+    first, step = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
+    for i in range(4):
+        yield (first + np.uint64(i) * step) % np.uint64(bits)
+
+
 class BloomFilter:
-    """Two bits for each value, in an array of ``bits`` bits."""
+    """A set of values that may also claim a few it does not hold."""
 
     def __init__(self, bits: int):
-        self.bits = np.uint64(bits)
         self.set = np.zeros(bits, bool)
 
-    def places(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = mix(values.astype(np.uint64))
-        return mixed % self.bits, (mixed >> np.uint64(32)) % self.bits
-
     def add(self, values: np.ndarray) -> None:
-        for place in self.places(values):
+        for place in places(values, len(self.set)):
             self.set[place] = True
 
     def contains(self, values: np.ndarray) -> np.ndarray:
-        one, two = self.places(values)
-        return self.set[one] & self.set[two]
+        out = np.ones(len(values), bool)
+        for place in places(values, len(self.set)):
+            out &= self.set[place]
+        return out
 
 
 @dataclass(frozen=True)
@@ -53,10 +58,9 @@ class TwiceSeen:
     def contains(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that occurs twice or more, and for a few others."""
         shard, value = split_hash(hashes, self.shard_bits)
-        mixed, size = mix(value), np.uint64(self.bits)
         out = np.ones(len(hashes), bool)
-        for place in (mixed % size, (mixed >> np.uint64(32)) % size):
-            place = place + shard * size
+        for place in places(value, self.bits):
+            place = place + shard * np.uint64(self.bits)
             out &= (self.packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         return out
 
@@ -97,7 +101,7 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
 
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("part")]
-        once = BloomFilter(max(1024, 16 * sum(map(len, parts))))
+        once = BloomFilter(max(1024, 32 * sum(map(len, parts))))
         twice = BloomFilter(bits)
         for values in parts:
             twice.add(values[1:][values[1:] == values[:-1]])
