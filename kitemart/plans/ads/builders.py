@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kitemart.operators.components import connected_components
 from kitemart.functions.expressions import week_start
 from kitemart.plans.warehouse.builders import stacked_ads
 from kitemart.sources.tables import WarehouseSources
@@ -167,14 +168,11 @@ def last_touch_attribution(src: WarehouseSources, window_days: int = 7,
 
 # ---------------------------------------------------------------- identity graph
 
-def identity_components(spark: SparkSession, src: WarehouseSources,
-                        max_rounds: int = 50, checkpoint_every: int = 1) -> DataFrame:
+def identity_components(spark: SparkSession, src: WarehouseSources) -> DataFrame:
     """Connected components of the client-device graph of the ad logs.
 
-    Min-label propagation: each device takes the smallest label of its clients, each
-    client the smallest label of its devices, and labels then jump along their own
-    chain. Rounds stop when no label changes; each round's labels are checkpointed to
-    the shared checkpoint folder, so lineage stays short and lost executors recover.
+    Each device links its clients to the smallest of them, so links grow with the log's rows
+    and not with the square of a device's clients.
     """
     ads = stacked_ads(src)
     edges = (ads.filter(F.col("id").isNotNull() & F.col("device_id").isNotNull())
@@ -183,27 +181,10 @@ def identity_components(spark: SparkSession, src: WarehouseSources,
     clients = (src.users.select(F.col("client_id").alias("client"))
                .unionByName(ads.select(F.col("id").alias("client")))
                .filter(F.col("client").isNotNull()).distinct())
-    labels = clients.withColumn("label", F.col("client")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        dev = (edges.join(labels, "client")
-               .groupBy("device_id").agg(F.min("label").alias("dlabel")))
-        via_dev = (edges.join(dev, "device_id").groupBy("client")
-                   .agg(F.min("dlabel").alias("nlabel")))
-        step = (labels.join(via_dev, "client", "left")
-                .select("client", F.least("label", F.coalesce("nlabel", "label"))
-                        .alias("label")))
-        hop = step.select(F.col("client").alias("c2"), F.col("label").alias("l2"))
-        jumped = (step.join(hop, step["label"] == hop["c2"], "left")
-                  .select("client", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        if (round_no + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "client")
-                   .filter(F.col("label") < F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    first = edges.groupBy("device_id").agg(F.min("client").alias("b"))
+    found = connected_components(edges.join(first, "device_id").select(F.col("client").alias("a"), "b"))
+    labels = (clients.join(found, F.col("client") == F.col("node"), "left")
+              .select("client", F.coalesce("component", "client").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_clients"))
     dev_sizes = (edges.join(labels, "client").select("label", "device_id").distinct()
                  .groupBy("label").agg(F.count(F.lit(1)).alias("component_devices")))

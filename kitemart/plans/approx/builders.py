@@ -66,10 +66,10 @@ def event_sample_stratified(events: DataFrame, fraction: float = 0.01,
 def top_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Users behind at least ``share`` of all rows, with their row counts.
 
-    Counts are exact (a map-side-combined aggregation), which meets any error bound;
-    the row total is one scalar, attached as a literal.
+    Counts are exact (a map-side-combined aggregation), which meets any error bound. The
+    log is read once: the row total is the sum of the counts.
     """
-    total = events.count()
-    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
     out = counts.filter(F.col("user_id").isNotNull() & (F.col("n") >= F.lit(total * share)))
     return out.select("user_id", F.col("n").cast("double").alias("events_approx"))

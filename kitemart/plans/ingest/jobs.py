@@ -194,14 +194,9 @@ def country_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- database load
 
-COUNTRY_DDL = ("country VARCHAR(4000), country_code VARCHAR(64), "
-               "latitude DOUBLE PRECISION, longitude DOUBLE PRECISION")
-
-
 def country_db_append(rows: DataFrame, url: str, properties: dict,
                       table: str = "country") -> DataFrame:
     """Append the rows to ``table`` in the database at ``url`` (created if absent) with
     bound, batched inserts, and return the table's whole contents read back."""
-    jdbc_append(rows.select(*B.COUNTRY_COLUMNS), url, table, properties,
-                create_ddl=COUNTRY_DDL)
+    jdbc_append(rows.select(*B.COUNTRY_COLUMNS), url, table, properties)
     return jdbc_read(rows.sparkSession, url, table, properties)

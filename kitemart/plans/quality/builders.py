@@ -12,7 +12,10 @@ EVENT_KEY = ["user_id", "event_type", "timestamp", "event_data"]
 
 
 def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULLs, distinct non-NULL values and repeated rows."""
+    """Per table and column: rows, NULLs, distinct non-NULL values and repeated rows.
+
+    An empty table has a row of zeros for each column.
+    """
     out = None
     for name, df in tables.items():
         cells = df.select(F.explode(F.array(*[
@@ -22,6 +25,8 @@ def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("value").isNull()).alias("nulls"),
             F.count_distinct("value").alias("distinct_values"))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        per_col = names.join(per_col, "column_name", "left").fillna(0, ["rows", "nulls", "distinct_values"])
         # Repeated whole rows of the table: one scalar, attached as a literal.
         repeated = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
             F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0))).first()[0]

@@ -4,6 +4,8 @@ Each run takes the rows received after the last committed mark, up to a cutoff,
 stores through a commit log (see :mod:`kitemart.streaming.batchlog`):
 
 * ``counts``  -- per (event_date, event_type) it touched: rows and newly seen users
+* ``edge``    -- rows counted of the last instant it reached, since more rows of that instant
+  may arrive later
 * ``members`` -- the (event_date, event_type, user_id) triples first seen, partitioned by
   day so that a run reads back only the days it touches
 
@@ -21,6 +23,7 @@ from kitemart.streaming.batchlog import BatchLog
 
 GROUP = ["event_date", "event_type"]
 MEMBERS = "event_date date, event_type string, user_id bigint"
+EDGE = "event_date date, event_type string, events bigint, received_at timestamp_ntz"
 COUNTS = "event_date date, event_type string, events bigint, users bigint"
 
 
@@ -51,12 +54,15 @@ class DailyEventCounts:
         return records[-1]["mark"] if records else None
 
     def run(self, events: DataFrame, cutoff=None) -> str | None:
-        """Count the rows received after the last mark and up to ``cutoff`` (inclusive)."""
+        """Count the rows received since the last mark and up to ``cutoff`` (inclusive).
+
+        The mark's own instant is read again, less the rows already counted for it.
+        """
         records = self.commits()
         mark = records[-1]["mark"] if records else None
         batch = events
         if mark is not None:
-            batch = batch.filter(F.col("received_at") > F.lit(mark).cast("timestamp_ntz"))
+            batch = batch.filter(F.col("received_at") >= F.lit(mark).cast("timestamp_ntz"))
         if cutoff is not None:
             batch = batch.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz"))
         batch = batch.select(F.to_date("timestamp").alias("event_date"), "event_type",
@@ -72,7 +78,14 @@ class DailyEventCounts:
         seen = self.log.read("members", MEMBERS).filter(_in_days(days))
         members = members.join(seen, _null_safe(members, seen, GROUP + ["user_id"]), "left_anti")
         members = members.checkpoint(eager=True)
-        rows = batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("events"))
+        counted = self.log.read("edge", EDGE).filter(
+            F.col("received_at") == F.lit(mark).cast("timestamp_ntz")).withColumn("events", -F.col("events"))
+        fresh = batch.groupBy(*GROUP, "received_at").agg(F.count(F.lit(1)).alias("events"))
+        fresh = (fresh.unionByName(counted).groupBy(*GROUP, "received_at").agg(F.sum("events").alias("events"))
+                 .filter("events <> 0").checkpoint(eager=True))
+        if fresh.isEmpty():
+            return mark
+        rows = fresh.groupBy(*GROUP).agg(F.sum("events").alias("events"))
         new_users = members.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("users"))
         delta = rows.join(new_users, _null_safe(rows, new_users, GROUP), "left").select(
             rows["event_date"], rows["event_type"], "events",
@@ -80,6 +93,7 @@ class DailyEventCounts:
         part = self.log.new_part(run_no)
         members.write.partitionBy("event_date").parquet(self.log.path(part, "members"))
         delta.write.parquet(self.log.path(part, "counts"))
+        fresh.filter(F.col("received_at") == F.lit(reached)).write.parquet(self.log.path(part, "edge"))
         stamp = reached.isoformat(sep=" ")
         self.log.commit(run_no, part, stamp)
         return stamp
