@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 _COMMIT = "batch_id long, part string, mark string"
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A folder that doesn't exist yet is an empty store; anything else is an error."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class BatchLog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -27,7 +33,8 @@ class BatchLog:
         try:
             rows = (self.spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
                     .json(f"{self.location}/commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return []
         first: dict[int, object] = {}
         for r in sorted(rows, key=lambda r: r["part"]):
@@ -56,6 +63,11 @@ class BatchLog:
         try:
             df = self.spark.read.schema(f"{schema}, part string").parquet(
                 f"{self.location}/tables/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col("part").isin(*parts)).drop("part")
+
+    def read_part(self, part: str, name: str, schema: str) -> DataFrame:
+        """Rows of ``name`` that one committed batch wrote."""
+        return self.spark.read.schema(schema).parquet(self.path(part, name))

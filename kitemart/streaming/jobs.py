@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitemart.operators.sessions import session_numbers
+from kitemart.operators.sessions import sessionize
 from kitemart.plans.quality.builders import EVENT_KEY, event_reasons
 from kitemart.sources.tables import AD_LOG, USER_EVENTS
 from kitemart.streaming.batchlog import BatchLog
@@ -222,14 +222,12 @@ def start_event_quarantine(stream: DataFrame, users: DataFrame, clean: str, quar
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_SCHEMA = ("user_id bigint, session_no bigint, session_start timestamp_ntz, "
-                  "session_end timestamp_ntz, events bigint, logins bigint, conversions bigint")
-ROW_SCHEMA = "user_id bigint, event_type string, timestamp timestamp_ntz, received_at timestamp_ntz"
+SESSION_SCHEMA = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                  "events bigint, logins bigint, conversions bigint")
+ROW_SCHEMA = "user_id bigint, event_type string, timestamp timestamp_ntz"
 
 
-def _sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
-    numbered = rows.join(session_numbers(rows, "user_id", "timestamp", gap_seconds),
-                         ["user_id", "timestamp"])
+def _sessions(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
@@ -237,73 +235,61 @@ def _sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
         F.count_if(F.col("event_type") == "conversion").alias("conversions"))
 
 
-def _emit_sessions(log: BatchLog, new_rows: DataFrame, users: DataFrame, horizon,
-                   gap_seconds: int, part: str) -> None:
-    """Write the not yet emitted sessions of ``users`` that end before ``horizon`` (all
-    of them when ``horizon`` is None), numbered after the sessions already emitted.
-
-    Only rows after a user's last emitted session are sessionized again, so the work
-    per batch is bounded by the open sessions, not by the user's whole history.
-    """
-    emitted = log.read("sessions", SESSION_SCHEMA)
-    done = emitted.groupBy("user_id").agg(F.max("session_no").alias("done_no"),
-                                          F.max("session_end").alias("done_end"))
-    stored = log.read("rows", ROW_SCHEMA).unionByName(new_rows)
-    stored = stored.join(users, "user_id", "left_semi").join(done, "user_id", "left")
-    open_rows = stored.filter(F.col("done_end").isNull() | (F.col("timestamp") > F.col("done_end")))
-    sessions = _sessions(open_rows.select("user_id", "event_type", "timestamp"), gap_seconds)
-    sessions = sessions.join(done, "user_id", "left").withColumn(
-        "session_no", F.col("session_no") + F.coalesce("done_no", F.lit(0)))
-    if horizon is not None:
-        # Final once no row that can still arrive could join or reach it.
-        sessions = sessions.filter(F.col("session_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
-                                   < F.lit(horizon).cast("timestamp_ntz"))
-    columns = [c.split()[0] for c in SESSION_SCHEMA.split(", ")]
-    sessions.select(*columns).write.parquet(log.path(part, "sessions"))
-
-
 def start_user_sessions(stream: DataFrame, store: str, checkpoint: str, gap_seconds: int = 1800,
                         max_delay_days: int = 14):
     """Sessionize arriving events; emit each session once no row within the delay bound
-    can change it. Rows beyond the delay bound are left out.
+    can change it, whether or not its user appears again. Rows beyond the delay bound are
+    left out.
 
     Input arrives in received_at order, so a row still to come has received_at at least
     the latest seen and a timestamp at most ``max_delay_days`` before it: sessions that
-    end, plus the gap, before that point are final.
+    end, plus the gap, before that point are final. Each batch stores the rows of all
+    sessions still open, which the next batch takes over, so its work is bounded by the
+    delay and not by the whole history.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.commits():
+        records = log.records()
+        if any(r["batch_id"] == batch_id for r in records):
             return
-        rows = (batch.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
-                             & within_delay(max_delay_days))
-                .select("user_id", "event_type", "timestamp", "received_at")).checkpoint(eager=True)
+        rows = batch.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+                            & within_delay(max_delay_days)).select("user_id", "event_type", "timestamp")
+        horizon = None
+        if records:
+            horizon = records[-1]["mark"]
+            rows = rows.unionByName(log.read_part(records[-1]["part"], "open", ROW_SCHEMA))
         latest = batch.agg(F.max("received_at")).first()[0]
-        horizon = "0001-01-01 00:00:00"
         if latest is not None:
-            horizon = (latest - dt.timedelta(days=max_delay_days)).isoformat(sep=" ")
+            reached = (latest - dt.timedelta(days=max_delay_days)).isoformat(sep=" ", timespec="microseconds")
+            horizon = max(horizon or reached, reached)
+        numbered = sessionize(rows, "user_id", "timestamp", gap_seconds).checkpoint(eager=True)
+        end = F.col("session_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+        final = _sessions(numbered).filter(end < F.lit(horizon).cast("timestamp_ntz")).checkpoint(eager=True)
         part = log.new_part(batch_id)
-        _emit_sessions(log, rows, rows.select("user_id").distinct(), horizon, gap_seconds, part)
-        rows.write.parquet(log.path(part, "rows"))
-        log.commit(batch_id, part)
+        final.drop("session_no").write.parquet(log.path(part, "sessions"))
+        still_open = numbered.join(final.select("user_id", "session_no"), ["user_id", "session_no"], "left_anti")
+        still_open.select("user_id", "event_type", "timestamp").write.parquet(log.path(part, "open"))
+        log.commit(batch_id, part, horizon)
 
     return _run(stream, handle, checkpoint, "user_sessions")
 
 
-def flush_user_sessions(spark: SparkSession, store: str, gap_seconds: int = 1800) -> None:
-    """At the end of a bounded input, emit every session still open (as one more batch)."""
+def user_sessions_result(spark: SparkSession, store: str, ended: bool = False,
+                         gap_seconds: int = 1800) -> DataFrame:
+    """The final sessions, numbered per user in time order.
+
+    With ``ended`` the input counts as complete and the open sessions are added. Nothing
+    is stored, so the stream can go on afterwards.
+    """
     log = BatchLog(spark, store)
-    commits = log.commits()
-    flush_id = (max(commits) + 1) if commits else 0
-    stored = log.read("rows", ROW_SCHEMA)
-    part = log.new_part(flush_id)
-    _emit_sessions(log, stored.limit(0), stored.select("user_id").distinct(), None, gap_seconds,
-                   part)
-    stored.limit(0).write.parquet(log.path(part, "rows"))
-    log.commit(flush_id, part)
-
-
-def user_sessions_result(spark: SparkSession, store: str) -> DataFrame:
-    return BatchLog(spark, store).read("sessions", SESSION_SCHEMA)
+    sessions = log.read("sessions", SESSION_SCHEMA)
+    records = log.records()
+    if ended and records:
+        rows = log.read_part(records[-1]["part"], "open", ROW_SCHEMA)
+        sessions = sessions.unionByName(
+            _sessions(sessionize(rows, "user_id", "timestamp", gap_seconds)).drop("session_no"))
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("session_start"))
+    return sessions.select("user_id", number.cast("long").alias("session_no"), "session_start",
+                           "session_end", "events", "logins", "conversions")
