@@ -106,9 +106,10 @@ def user_first_last_seen(src: WarehouseSources) -> DataFrame:
 
 
 def inactive_users(src: WarehouseSources) -> DataFrame:
-    u = src.users
-    u = u.join(src.events, u["id"] == src.events["user_id"], "left_anti")
-    u = u.join(src.transactions, u["id"] == src.transactions["user_id"], "left_anti")
+    # One row per active user: the right side of an anti join can't be split when one is hot.
+    active = (src.events.select(F.col("user_id").alias("active"))
+              .unionByName(src.transactions.select(F.col("user_id").alias("active"))).distinct())
+    u = src.users.join(active, F.col("id") == F.col("active"), "left_anti")
     return u.select(F.col("id").alias("user_id"), "register_date", "email")
 
 
@@ -146,9 +147,11 @@ def login_to_conversion(src: WarehouseSources) -> DataFrame:
               .agg(F.min("timestamp").alias("first_login")))
     conv = ev.filter(F.col("event_type") == "conversion").select(
         F.col("user_id").alias("c_uid"), F.col("timestamp").alias("c_ts"))
-    joined = logins.join(conv, (logins["user_id"] == conv["c_uid"])
-                         & (conv["c_ts"] >= logins["first_login"]), "left")
-    out = joined.groupBy("user_id", "first_login").agg(F.min("c_ts").alias("first_conversion"))
+    # Conversions come down to one row per user before the outer join.
+    first = (conv.join(logins, F.col("c_uid") == F.col("user_id")).filter("c_ts >= first_login")
+             .groupBy("c_uid").agg(F.min("c_ts").alias("first_conversion")))
+    out = (logins.join(first, F.col("user_id") == F.col("c_uid"), "left")
+           .select("user_id", "first_login", "first_conversion"))
     return out.withColumn("hours_to_convert", F.when(
         F.col("first_conversion").isNotNull(),
         seconds_between(F.col("first_conversion"), F.col("first_login")) / 3600.0))

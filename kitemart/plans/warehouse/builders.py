@@ -87,7 +87,9 @@ def ad_client_summary(src: WarehouseSources) -> DataFrame:
 
 def client_weights(src: WarehouseSources) -> DataFrame:
     """Per client: w = sum of E+ over its users, conv = their conversion events."""
-    ev = event_summary(src).select("user_id", "E", "conversions")
+    ev = (src.events.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+          .agg(F.count(F.lit(1)).alias("E"),
+               F.count_if(F.col("event_type") == "conversion").alias("conversions")))
     users = src.users.filter(F.col("client_id").isNotNull()).select("id", "client_id")
     return (users.join(ev, users["id"] == ev["user_id"], "left")
             .groupBy(F.col("client_id").alias("client"))
@@ -95,14 +97,14 @@ def client_weights(src: WarehouseSources) -> DataFrame:
                  F.sum(F.coalesce(F.col("conversions"), F.lit(0))).alias("conv")))
 
 
-def weighted_ads(src: WarehouseSources) -> DataFrame:
-    """Ad rows with the weight and conversions of their client (1 and 0 when unknown)."""
-    ads = stacked_ads(src)
-    weights = client_weights(src)
-    joined = ads.join(weights, ads["id"] == weights["client"], "left")
-    return joined.select(*[ads[c] for c in AD_COLUMNS],
-                         F.coalesce(F.col("w"), F.lit(1)).cast("long").alias("w"),
-                         F.coalesce(F.col("conv"), F.lit(0)).cast("long").alias("conv"))
+def weighted_ads(src: WarehouseSources, ads: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the summed weights and conversions of the clients of its ad rows (1 and
+    0 for an unknown client). Ad rows are counted per client before they meet the weights."""
+    counted = ads.groupBy("id", *keys).agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(client_weights(src), F.col("id") == F.col("client"), "left")
+    return joined.groupBy(*keys).agg(
+        F.sum(F.col("n") * F.coalesce("w", F.lit(1))).cast("long").alias("w"),
+        F.sum(F.col("n") * F.coalesce("conv", F.lit(0))).cast("long").alias("conv"))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -152,7 +154,8 @@ def dim_user_weighted(src: WarehouseSources) -> DataFrame:
     # One account may hold a large share of all events: its rows are salted over several
     # tasks when they exceed one task's share, and the profile rows repeated per salt.
     with_events = salted_join(events, profile, "user_id", "uid", "inner")
-    without_events = profile.join(events, profile["uid"] == events["user_id"], "left_anti")
+    active = events.select(F.col("user_id").alias("active")).distinct()
+    without_events = profile.join(active, F.col("uid") == F.col("active"), "left_anti")
     cols = ["name", "email", "gender", "age", "ads_source"]
     matched = with_events.select(
         F.col("uid").alias("user_id"), *cols, "event_type", "timestamp", "event_data",
@@ -277,28 +280,29 @@ def user_last_activity(src: WarehouseSources) -> DataFrame:
 
 def fact_ads_performance(src: WarehouseSources) -> DataFrame:
     """Per ad: distinct click times per exact device type, conversions, impressions."""
-    ads = weighted_ads(src)
-    # One row per (ad, device type, timestamp) first: the distinct counts then become
-    # plain conditional counts, with no row-copying Expand for three distinct aggregates.
-    by_time = (ads.groupBy("ads_id", "device_type", "timestamp")
-               .agg(F.sum("w").alias("w"), F.sum("conv").alias("conv")))
-    known = F.col("timestamp").isNotNull()
-    per_ad = by_time.groupBy("ads_id").agg(
-        F.count_if(known & (F.col("device_type") == "Desktop")).alias("total_clicks_desktop"),
-        F.count_if(known & (F.col("device_type") == "Android")).alias("total_clicks_android"),
-        F.count_if(known & (F.col("device_type") == "IOS")).alias("total_clicks_ios"),
-        F.sum("conv").cast("long").alias("total_converted"),
-        F.sum("w").cast("long").alias("total_impressions"))
+    ads = stacked_ads(src)
+    devices = {"Desktop": "total_clicks_desktop", "Android": "total_clicks_android", "IOS": "total_clicks_ios"}
+    # One row per click time first: the distinct counts then become plain conditional
+    # counts, with no row-copying Expand for three distinct aggregates.
+    times = (ads.filter(F.col("timestamp").isNotNull() & F.col("device_type").isin(*devices))
+             .select("ads_id", "device_type", "timestamp").distinct())
+    clicks = times.groupBy("ads_id").agg(
+        *[F.count_if(F.col("device_type") == device).alias(name) for device, name in devices.items()])
+    totals = weighted_ads(src, ads, ["ads_id"]).select(
+        "ads_id", F.col("conv").alias("total_converted"), F.col("w").alias("total_impressions"))
+    # Stacked instead of joined, so that rows without an ad id stay one group.
+    per_ad = totals.unionByName(clicks, allowMissingColumns=True).groupBy("ads_id").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+          for name in [*devices.values(), "total_converted", "total_impressions"]])
     return assign_ids_in_order(per_ad, ["ads_id"], "ad_id")
 
 
 def fact_weekly_ads_performance(src: WarehouseSources) -> DataFrame:
     """Per week, ad and exact device type: weighted clicks (equal to impressions)."""
-    ads = weighted_ads(src)
-    weekly = (ads.groupBy(week_start(F.col("timestamp")).alias("week_start_date"),
-                          "ads_id", "device_type")
-              .agg(F.sum("w").cast("long").alias("total_clicks")))
-    weekly = weekly.withColumn("total_impressions", F.col("total_clicks"))
+    keys = ["week_start_date", "ads_id", "device_type"]
+    ads = stacked_ads(src).withColumn("week_start_date", week_start(F.col("timestamp")))
+    weekly = weighted_ads(src, ads, keys).select(
+        *keys, F.col("w").alias("total_clicks"), F.col("w").alias("total_impressions"))
     return assign_ids_in_order(weekly, ["week_start_date", "ads_id", "device_type"], "ad_id")
 
 

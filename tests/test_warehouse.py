@@ -1,8 +1,10 @@
 """Warehouse tables on the hand-worked example, and properties on the stored data."""
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kitemart.plans.warehouse import builders as B
@@ -93,6 +95,19 @@ def test_build_warehouse_stores_each_table_once(spark, tmp_path):
     assert spark.read.parquet(f"{run_path}/dim_user").count() == counts["dim_user"]
 
 
+def test_repeated_key_stops_the_build_and_a_rerun_is_whole(spark, tmp_path):
+    src = golden_sources(spark)
+    twice = dataclasses.replace(src, users=src.users.unionByName(src.users))
+    with pytest.raises(J.KeyViolation):
+        J.build_warehouse(spark, twice, str(tmp_path), run_id="first")
+    assert (tmp_path / "first" / "dim_user").exists()
+    assert not (tmp_path / "first" / "fact_user_performance").exists()
+    run_path, manifest = J.build_warehouse(spark, src, str(tmp_path), run_id="second")
+    counts = {r.table_name: r.row_count for r in manifest.collect()}
+    assert counts["dim_user"] == 14 and counts["fact_user_performance"] == 3
+    assert spark.read.parquet(f"{run_path}/fact_user_performance").count() == 3
+
+
 def test_dim_user_same_rows_when_hot_users_are_salted(spark, monkeypatch):
     from kitemart.operators import skew
     src = warehouse_sources(spark, data_root("odd"))
