@@ -1,12 +1,10 @@
 """Surrogate keys and key checks.
 
-``assign_ids`` numbers rows 1..N without gaps and without a global sort on one task:
-rows are spread over hash buckets, numbered inside each bucket by a window, and
-shifted by the sizes of the buckets before them. Repeated rows are first collapsed
-into one row with a repeat count, and large counts are cut into chunks, so that even
-a group of identical rows holding a large share of the data is spread over many tasks.
-Every step is deterministic, so a recomputed task after a lost executor reproduces
-the same numbers.
+``assign_ids`` numbers rows 1..N without gaps, sorts or a window over the rows: they are
+stored once, each stored partition is numbered on its own, and the ids of a partition are
+shifted by the sizes of the partitions before it. A row that stands for many output rows is
+cut into chunks, which are spread before they are expanded. A task that is repeated after a
+lost executor reads the same stored partition and gives the same numbers.
 """
 
 from __future__ import annotations
@@ -15,55 +13,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES = "_copies"
-_CHUNK = "_chunk"
-_BUCKET = "_bucket"
+_PART = "_part"
+# monotonically_increasing_id() holds the partition above these bits and the row in them.
+_ROW_BITS = 33
 
 
 def assign_ids(df: DataFrame, name: str = "id", start: int = 1, copies: str | None = None,
-               buckets: int = 256, chunk_rows: int = 1_000_000,
-               rows_per_partition: int = 500_000) -> DataFrame:
+               chunk_rows: int = 10_000) -> DataFrame:
     """Add column ``name`` numbering the output rows ``start .. start + N - 1``.
 
-    With ``copies`` given, each input row stands for that many output rows (the column
-    is consumed); otherwise identical input rows are collapsed first and re-expanded.
-    The id comes first in the output, followed by the input columns in order.
+    With ``copies`` given, each input row stands for that many output rows and the column
+    is consumed; rows with less than one copy are left out. The id comes first in the output, followed by the input columns in
+    order. Which row gets which id is open.
     """
     cols = [c for c in df.columns if c != copies]
     if copies is None:
-        weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+        rows = df.withColumn(_COPIES, F.lit(1).cast("long"))
     else:
-        weighted = df.withColumnRenamed(copies, _COPIES).filter(F.col(_COPIES) > 0)
-    chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("long")
-    pieces = (weighted
-              .withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-              .withColumn(_COPIES, F.least(F.lit(chunk_rows).cast("long"),
-                                           F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
-              .withColumn("_hash", F.xxhash64(*cols, F.col(_CHUNK)))
-              .withColumn(_BUCKET, F.pmod(F.col("_hash"), F.lit(buckets))))
-    # Materialised once in the shared checkpoint folder: the numbering reads these rows
-    # twice (window and bucket sizes), and the input plan is not recomputed for it.
-    pieces = pieces.checkpoint(eager=True)
-    # The hash leads the order so that sorting compares longs, not long texts.
-    in_bucket = Window.partitionBy(_BUCKET).orderBy("_hash", *cols, _CHUNK).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = pieces.withColumn("_local_end", F.sum(_COPIES).over(in_bucket))
-    sizes = pieces.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_size"))
-    # At most ``buckets`` rows: a bounded table, numbered on one task and broadcast.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select(_BUCKET, F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), _BUCKET)
-    # Expanding multiplies rows, so the pieces are first spread over enough partitions
-    # for the expanded output (a fixed count, which adaptive execution keeps).
-    total = pieces.agg(F.sum(_COPIES)).first()[0] or 0
-    parts = max(df.sparkSession.sparkContext.defaultParallelism,
-                -(-total // rows_per_partition))
-    numbered = numbered.repartition(int(parts), _BUCKET, "_local_end")
-    first = (F.lit(start) + F.col("_offset") + F.col("_local_end") - F.col(_COPIES))
-    out = numbered.withColumn(
-        "_pos", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - 1)))
-    return out.select((first + F.col("_pos")).cast("long").alias(name), *cols)
+        many = F.col(copies).cast("long")
+        first = F.explode(F.sequence(F.lit(0).cast("long"), many - 1, F.lit(chunk_rows).cast("long")))
+        chunks = df.filter(many > 0).withColumn("_first", first)
+        rows = chunks.select(*cols, F.least(F.lit(chunk_rows).cast("long"), many - F.col("_first")).alias(_COPIES))
+        rows = rows.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.checkpoint(eager=True)
+    sizes = rows.select(F.spark_partition_id().alias(_PART), _COPIES).groupBy(_PART).agg(F.sum(_COPIES).alias("_size"))
+    # One row for each stored partition.
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    if copies is not None:
+        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(_COPIES))))
+    placed = rows.select(*cols, F.monotonically_increasing_id().alias("_place"))
+    placed = placed.withColumn(_PART, F.shiftright("_place", _ROW_BITS).cast("int"))
+    row = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return placed.join(F.broadcast(offsets), _PART).select(
+        (F.lit(start) + F.col("_offset") + row).cast("long").alias(name), *cols)
 
 
 def _any_null(keys: list[str]) -> Column:

@@ -294,7 +294,7 @@ def fact_ads_performance(src: WarehouseSources) -> DataFrame:
     per_ad = totals.unionByName(clicks, allowMissingColumns=True).groupBy("ads_id").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
           for name in [*devices.values(), "total_converted", "total_impressions"]])
-    return assign_ids_in_order(per_ad, ["ads_id"], "ad_id")
+    return assign_ids(per_ad, "ad_id")
 
 
 def fact_weekly_ads_performance(src: WarehouseSources) -> DataFrame:
@@ -303,7 +303,7 @@ def fact_weekly_ads_performance(src: WarehouseSources) -> DataFrame:
     ads = stacked_ads(src).withColumn("week_start_date", week_start(F.col("timestamp")))
     weekly = weighted_ads(src, ads, keys).select(
         *keys, F.col("w").alias("total_clicks"), F.col("w").alias("total_impressions"))
-    return assign_ids_in_order(weekly, ["week_start_date", "ads_id", "device_type"], "ad_id")
+    return assign_ids(weekly, "ad_id")
 
 
 # ---------------------------------------------------------------- daily event fact

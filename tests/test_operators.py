@@ -14,7 +14,7 @@ from kitemart.operators.skew import salted_join
 def test_assign_ids_covers_repeats_and_chunks(spark):
     rows = [(i % 7, "x" if i % 3 else None) for i in range(500)] + [(99, "hot")] * 300
     df = spark.createDataFrame(rows, "k int, v string")
-    out = assign_ids(df, "id", chunk_rows=50, buckets=16)
+    out = assign_ids(df, "id", chunk_rows=50)
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(1, 801))
     assert sorted(map(tuple, out.drop("id").collect()), key=str) == sorted(rows, key=str)
