@@ -1,6 +1,8 @@
 """Removal of byte passages that an earlier document already holds.
 
-Prefix-free parsing cuts every text into phrases at rolling-hash triggers. A trigger is the
+Prefix-free parsing cuts every text at rolling-hash triggers, in two steps. Long phrases come
+first: copies of one are repeated whole, so only its first occurrence enters the dictionary. The
+dictionary is then parsed into short phrases, to find what different long phrases share. Here a trigger is the
 24-byte window with the smallest hash among those inside some 50-byte string, so every
 50-byte string holds one, and equal strings hold the same one. A phrase is the run of string
 starts that share a trigger. Highly repetitive text therefore parses alike wherever it occurs:
@@ -18,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitemart.llm.repeats import twice_seen
-from kitemart.llm.tables import id_and_text
-from kitemart.llm.textblocks import TextBlock, prefix_hash, text_blocks, window_hash
+from kitemart.llm.tables import id_and_text, stored
+from kitemart.llm.textblocks import TextBlock, prefix_hash, span_hash, text_blocks, window_hash
 
 TRIGGER_BYTES = 24
+LONG_PHRASE_STARTS = 128
 _PLACE_BITS = np.uint64(22)
 SEGMENT_BYTES = 1 << 21
 GROUP_STARTS = 1 << 20
@@ -35,7 +38,28 @@ def _segments(block: TextBlock, width: int) -> Iterator[tuple[TextBlock, int]]:
         return
     for start in range(0, size, SEGMENT_BYTES - width):
         piece = block.data[start:start + SEGMENT_BYTES - 1]
-        yield TextBlock(block.ids, piece, np.array([0, len(piece)])), start
+        yield TextBlock(block.ids, piece, np.array([0, len(piece)]), block.places), start
+
+
+def _string_starts(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every position where a whole string fits into its document, with the document's index."""
+    room = np.maximum(block.lengths - width + 1, 0)
+    docs = np.repeat(np.arange(len(room)), room)
+    return docs, np.arange(len(docs)) + np.repeat(block.offsets[:-1] - np.cumsum(room) + room, room)
+
+
+def _long_phrases(block: TextBlock, width: int) -> tuple[np.ndarray, ...]:
+    """Per long phrase: document index, first string start, end of its last string, and the hash
+    of all bytes between. A phrase begins at one window in ``LONG_PHRASE_STARTS``, by its hash."""
+    docs, starts = _string_starts(block, width)
+    if not len(starts):
+        nothing = np.zeros(0, np.int64)
+        return nothing, nothing, nothing, nothing.astype(np.uint64)
+    prefix = prefix_hash(block.data)
+    marked = window_hash(prefix, TRIGGER_BYTES) % np.uint64(LONG_PHRASE_STARTS) == 0
+    new = np.flatnonzero(np.concatenate(([True], marked[starts[1:]] | (docs[1:] != docs[:-1]))))
+    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
+    return docs[new], first, last + width, span_hash(prefix, first, last + width)
 
 
 def _phrases(block: TextBlock, width: int) -> tuple[np.ndarray, ...]:
@@ -52,9 +76,7 @@ def _phrases(block: TextBlock, width: int) -> tuple[np.ndarray, ...]:
         reach *= 2
     if reach < span:
         ordered = np.minimum(ordered[:reach - span], ordered[span - reach:])
-    room = np.maximum(block.lengths - width + 1, 0)
-    docs = np.repeat(np.arange(len(room)), room)
-    starts = np.arange(len(docs)) + np.repeat(block.offsets[:-1] - np.cumsum(room) + room, room)
+    docs, starts = _string_starts(block, width)
     if not len(starts):
         return nothing, nothing, nothing, nothing.astype(np.uint64)
     triggers = (ordered[starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
@@ -105,13 +127,59 @@ def _repeated_starts(table: pa.Table, width: int, known: np.ndarray) -> tuple[pa
                             pa.array(start + (last - first) + width, pa.int64())], ["id", "start", "end"]), seen
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+
+def _copied_phrases(texts: DataFrame, width: int) -> DataFrame:
+    """Byte ranges (id, start, end) of long phrases that a smaller id holds too."""
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in text_blocks(batches):
+            for block, base in _segments(whole, width):
+                doc, start, end, phrase = _long_phrases(block, width)
+                shift = base - block.offsets[doc]
+                yield pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(block.ids[doc], pa.int64()),
+                                       pa.array(start + shift), pa.array(end + shift)], ["phrase", "id", "start", "end"])
+
+    phrases = stored(texts.mapInArrow(parse, "phrase long, id long, start long, end long"), "long-phrases")
+    firsts = (phrases.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").drop("last"))
+    return stored(phrases.join(firsts, "phrase").where("id > first").select("id", "start", "end"), "copied-phrases")
+
+
+def _dictionary(texts: DataFrame, copied: DataFrame, width: int) -> DataFrame:
+    """What is left of the texts without copied phrases: (id, part, place), where each string
+    outside of these phrases lies in one part."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                ids, parts, places = [], [], []
+                for doc, text, starts, ends in zip(*whole.slice(first, 500).columns, strict=True):
+                    data = (text.as_py() or "").encode()
+                    begin, stop = np.zeros(1, np.int64), np.array([len(data) - width + 1])
+                    if starts.is_valid:
+                        begin = np.append(begin, np.maximum.accumulate(np.sort(ends.values.to_numpy())) - width + 1)
+                        stop = np.append(np.sort(starts.values.to_numpy()), stop)
+                    for a, b in zip(begin[begin < stop].tolist(), stop[begin < stop].tolist(), strict=True):
+                        ids.append(doc.as_py())
+                        parts.append(data[a:b + width - 1])
+                        places.append(a)
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts, pa.binary()), pa.array(places, pa.int64())],
+                                      ["id", "part", "place"])
+
+    joined = texts.join(_by_document(copied), F.col("id") == F.col("_id"), "left").select("id", "text", "starts", "ends")
+    return stored(joined.mapInArrow(cut, "id long, part binary, place long"), "phrase-dictionary")
+
+
 def repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges (id, start, end) covered by ``width``-byte strings of smaller ids.
 
-    Ranges of one document may overlap or touch. Only phrases whose trigger occurs twice in
-    the corpus are shuffled.
+    Ranges of one document may overlap or touch. Of the dictionary, only short phrases whose
+    trigger occurs twice are shuffled.
     """
-    texts = id_and_text(docs, id_col, text_col).where("id is not null")
+    documents = id_and_text(docs, id_col, text_col).where("id is not null")
+    copied = _copied_phrases(documents, width)
+    texts = _dictionary(documents, copied, width)
 
     def trigger_hashes(block: TextBlock) -> np.ndarray:
         return np.concatenate([_phrases(piece, width)[3] for piece, _ in _segments(block, width)])
@@ -126,7 +194,7 @@ def repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
                 doc, start, count = doc[hit], start[hit], count[hit]
                 yield pa.record_batch([
                     pa.array(trigger[hit].view(np.int64)), pa.array(block.ids[doc], pa.int64()),
-                    pa.array(start - block.offsets[doc] + base, pa.int64()),
+                    pa.array(start - block.offsets[doc] + base + block.places[doc], pa.int64()),
                     _slices(block.data, start, count + width - 1)], ["trigger", "id", "start", "context"])
 
     def resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +226,9 @@ def repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
             yield from flush(None)
 
     phrases = texts.mapInArrow(suspects, "trigger long, id long, start long, context binary")
-    return (phrases.repartition("trigger").sortWithinPartitions("trigger", "id")
-            .mapInArrow(resolve, "id long, start long, end long"))
+    shared = (phrases.repartition("trigger").sortWithinPartitions("trigger", "id")
+              .mapInArrow(resolve, "id long, start long, end long"))
+    return copied.unionByName(shared)
 
 
 def drop_repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,12 +238,11 @@ def drop_repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id"
     Strings are judged on the texts as given, not on what is left, and never cross documents.
     Returns (id, n_bytes, n_removed, n_spans, kept): ``kept`` is binary, as cuts may split a
     character, and a span is a maximal removed run. A null text is empty; texts shorter than
-    ``width`` stay whole. Repeated rows of one id count as one document, and rows without an
-    id keep their text.
+    ``width`` stay whole. Repeated rows of one id count as one document; if their texts differ,
+    a range found in one is cut from all. Rows without an id keep their text.
     """
     texts = id_and_text(docs, id_col, text_col)
-    spans = (repeated_spans(docs, width, id_col, text_col).groupBy(F.col("id").alias("_id"))
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    spans = _by_document(repeated_spans(docs, width, id_col, text_col))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,11 +256,11 @@ def drop_repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id"
                     kept.append(data)
                     continue
                 change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, starts.values.to_numpy(), 1)
-                np.add.at(change, ends.values.to_numpy(), -1)
+                np.add.at(change, np.minimum(starts.values.to_numpy(), len(data)), 1)
+                np.add.at(change, np.minimum(ends.values.to_numpy(), len(data)), -1)
                 gone = np.cumsum(change)[:-1] > 0
                 removed.append(int(gone.sum()))
-                runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+                runs.append(int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum()))
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                                    pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],

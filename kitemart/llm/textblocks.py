@@ -24,11 +24,13 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 @dataclass(frozen=True)
 class TextBlock:
-    """Consecutive documents: their ids, their bytes end to end, and where each begins."""
+    """Consecutive documents, or parts of documents: their ids, their bytes end to end, where
+    each begins, and for parts their places in the documents."""
 
     ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    places: np.ndarray | None = None
 
     @property
     def lengths(self) -> np.ndarray:
@@ -36,14 +38,15 @@ class TextBlock:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut batches with the columns (id, text) into blocks of about ``block_bytes`` and at most
+    """Cut batches with the columns (id, text), or (id, bytes, place), into blocks of about ``block_bytes`` and at most
     ``BLOCK_DOCS`` documents.
 
     A longer document makes a block of its own. A null text counts as empty.
     """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        texts = batch.column(1).cast(pa.large_string()).fill_null("")
+        places = batch.column(2).to_numpy() if batch.num_columns > 2 else None
+        texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
         if not len(texts):
             continue
         _, offset_buffer, data_buffer = texts.buffers()
@@ -54,7 +57,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
             last = min(max(last, first + 1), first + BLOCK_DOCS, len(texts))
             start = offsets[first]
-            yield TextBlock(ids[first:last], data[start:offsets[last]], offsets[first:last + 1] - start)
+            yield TextBlock(ids[first:last], data[start:offsets[last]], offsets[first:last + 1] - start,
+                            None if places is None else places[first:last])
             first = last
 
 
