@@ -94,34 +94,16 @@ def json_array_text(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(values, ", "), F.lit("]"))
 
 
-def _strict_json_ok(texts):
-    import json
-
-    import pandas as pd
-
-    def reject_constant(name):
-        raise ValueError(name)
-
-    def ok(t):
-        if t is None:
-            return None
-        try:
-            json.loads(t, parse_constant=reject_constant)
-            return True
-        except (ValueError, RecursionError):
-            return False
-
-    return pd.Series([ok(t) for t in texts], dtype="object")
-
-
 def json_is_valid(text: Column) -> Column:
     """True when ``text`` is one complete JSON value (RFC 8259), NULL for NULL.
 
-    Spark's JSON readers accept text after the first value, so strictness is checked
-    with Python's ``json`` module in an Arrow-batched function; extraction of fields
-    still uses Spark's own JSON functions.
+    Spark's JSON readers accept text after the first value. So the text is parsed as the first
+    of two array elements, the second being its own hash: that one is found in its place only
+    if the text is exactly one value. Texts too large for a variant count as invalid.
     """
-    return F.pandas_udf(_strict_json_ok, "boolean")(text)
+    check = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    return F.when(text.isNotNull(), F.coalesce(F.try_variant_get(pair, "$[1]", "bigint") == check, F.lit(False)))
 
 
 def json_value(text: Column) -> Column:

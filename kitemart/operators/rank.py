@@ -1,46 +1,18 @@
-"""Global row numbers in sort order without a single-partition window.
-
-Range boundaries over the full sort key are taken from a small, seeded sample, so
-they are fixed literals in the plan and every recomputation puts a row in the same
-bucket. Rows are numbered inside their bucket by a window, and buckets are shifted
-by the sizes of the buckets before them (a table with one row per bucket). The
-boundaries only affect balance, never the numbers.
-"""
+"""Global row numbers in sort order without a single-partition window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from kitemart.operators.keys import assign_ids
+
 
+def global_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
+    """Add ``name`` = 1..N by ascending ``order_cols``, NULLs first.
 
-def global_row_number(df: DataFrame, order_cols: list[str], name: str,
-                      buckets: int = 64, sample_fraction: float = 0.01,
-                      max_samples: int = 50_000, seed: int = 7) -> DataFrame:
-    """Add ``name`` = 1..N by ascending ``order_cols`` (which must be unique and non-NULL)."""
-    key = F.struct(*[F.col(c) for c in order_cols])
-    # Read three times below (sample, numbering, bucket sizes), so computed once.
-    df = df.checkpoint(eager=True)
-    sample = (df.select(*order_cols).sample(fraction=sample_fraction, seed=seed)
-              .limit(max_samples).collect())
-    sample = sorted(tuple(r) for r in sample)
-    bounds = []
-    if sample and buckets > 1:
-        step = len(sample) / buckets
-        bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
-    types = {f.name: f.dataType for f in df.schema.fields}
-    if bounds:
-        lits = F.array(*[F.struct(*[F.lit(v).cast(types[c]).alias(c)
-                                   for c, v in zip(order_cols, b)]) for b in bounds])
-        bucket = F.size(F.filter(lits, lambda b: b <= key))
-    else:
-        bucket = F.lit(0)
-    rows = df.withColumn("_bucket", bucket)
-    local = rows.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(*order_cols)))
-    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
-        "_bucket", "_pos", "_offset")
+    Rows are dealt out by ranges of the whole sort key, which Spark draws from a sample of
+    every partition, and sorted within each. The stored ranges are then numbered one after
+    another. Rows that are equal in all ``order_cols`` are numbered in any order.
+    """
+    ranges = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    return assign_ids(ranges, name).select(*df.columns, name)

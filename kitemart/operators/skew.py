@@ -1,9 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A key is hot when its rows exceed what one task should handle (``rows_per_task``).
-Hot keys are found with one aggregation whose result is bounded: at most
-``max_hot_keys`` keys, and never more than the input rows divided by
-``rows_per_task``. Rows of a hot key on the large side are spread over several salt
+Hot keys are found with one aggregation, whose result never holds more keys than the
+input rows divided by ``rows_per_task``. Rows of a hot key on the large side are spread over several salt
 values by a deterministic hash of the row, and the matching rows of the keyed side
 are repeated once per salt value, so every salted slice joins in its own task. Keys
 that are not hot join as usual, and adaptive execution still splits any skew left.
@@ -17,13 +16,11 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = 5_000_000,
-             max_hot_keys: int = 10_000) -> dict:
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = 5_000_000) -> dict:
     """Map each hot non-NULL key value to the number of salt values it needs."""
     counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > rows_per_task)
-              .orderBy(F.desc("n")).limit(max_hot_keys))
+              .filter(F.col("n") > rows_per_task))
     return {r[key]: int(-(-r["n"] // rows_per_task)) for r in counts.collect()}
 
 

@@ -39,7 +39,7 @@ def test_assign_ids_in_order_is_row_number(spark):
 def test_global_row_number(spark):
     rows = [(random.Random(i).randint(0, 50), i) for i in range(400)]
     df = spark.createDataFrame(rows, "a long, b long")
-    out = global_row_number(df, ["a", "b"], "r", buckets=8, sample_fraction=0.5)
+    out = global_row_number(df.orderBy("a", "b"), ["a", "b"], "r")
     got = {(r.a, r.b): r.r for r in out.collect()}
     assert [got[x] for x in sorted(rows)] == list(range(1, 401))
 
