@@ -81,33 +81,11 @@ def foreign_key_check(child: DataFrame, child_col: str, parent: DataFrame,
 
 def assign_ids_in_order(df: DataFrame, keys: list[str], name: str = "id",
                         start: int = 1, nulls_last: bool = False) -> DataFrame:
-    """Number rows with a unique key 1..N in ascending key order (NULLs first, or last).
-
-    Rows are numbered inside groups of the leading key column, and the groups are
-    shifted by the sizes of the groups before them. Only the table of distinct
-    leading-key values with their sizes is numbered on one task, so this suits tables
-    whose leading key has a bounded domain, such as aggregated facts keyed by day,
-    week or ad. The ids equal ``row_number() OVER (ORDER BY keys NULLS FIRST)``, or
-    ``NULLS LAST`` with ``nulls_last``.
-    """
-
-    def asc(c: str) -> Column:
-        return F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first()
+    """Number rows by ascending ``keys`` (NULLs first, or last with ``nulls_last``).
 
-    lead, rest = keys[0], keys[1:]
-    cols = df.columns
-    # Read twice below (numbering and group sizes), so computed once.
-    df = df.checkpoint(eager=True)
-    if rest:
-        within = Window.partitionBy(lead).orderBy(*[asc(k) for k in rest])
-        local = df.withColumn("_pos", F.row_number().over(within))
-    else:
-        local = df.withColumn("_pos", F.lit(1))
-    sizes = df.groupBy(F.col(lead).alias("_lead")).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(asc("_lead")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select("_lead", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
-    joined = local.join(offsets, local[lead].eqNullSafe(offsets["_lead"]), "inner")
-    ident = (F.lit(start) - 1 + F.col("_offset") + F.col("_pos")).cast("long")
-    return joined.select(ident.alias(name), *[local[c] for c in cols])
+    Rows are dealt out by ranges of the whole sort key, which Spark draws from a sample of
+    every partition, and sorted within each; the stored ranges are then numbered one after
+    another. Rows that are equal in all ``keys`` are numbered in any order.
+    """
+    order = [F.col(k).asc_nulls_last() if nulls_last else F.col(k).asc_nulls_first() for k in keys]
+    return assign_ids(df.repartitionByRange(*order).sortWithinPartitions(*order), name, start)

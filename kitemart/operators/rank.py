@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kitemart.operators.keys import assign_ids
+from kitemart.operators.keys import assign_ids_in_order
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
-    """Add ``name`` = 1..N by ascending ``order_cols``, NULLs first.
-
-    Rows are dealt out by ranges of the whole sort key, which Spark draws from a sample of
-    every partition, and sorted within each. The stored ranges are then numbered one after
-    another. Rows that are equal in all ``order_cols`` are numbered in any order.
-    """
-    ranges = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    return assign_ids(ranges, name).select(*df.columns, name)
+    """Add ``name`` = 1..N by ascending ``order_cols``, NULLs first, as the last column."""
+    return assign_ids_in_order(df, order_cols, name).select(*df.columns, name)

@@ -165,6 +165,8 @@ def upsert_countries(spark: SparkSession, rows: DataFrame, location: str) -> Dat
     current = (spark.read.parquet(f"{base}/versions/{commits[-1]}") if commits
                else spark.createDataFrame([], COUNTRY))
     incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in COUNTRY.fields]).distinct()
+    # Read by both comparisons and the write, so the pages are read only once.
+    incoming = incoming.checkpoint(eager=True)
     kept = current.join(incoming.select("country"), "country", "left_anti")
     merged = kept.unionByName(incoming)
     changed = merged.exceptAll(current).limit(1).count() + current.exceptAll(merged).limit(1).count()
@@ -181,7 +183,10 @@ def _country_commits(spark: SparkSession, base: str) -> list[str]:
     try:
         rows = (spark.read.schema("version string").option("recursiveFileLookup", "true")
                 .json(f"{base}/commits").collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a folder that doesn't exist yet is an empty table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r["version"] for r in rows)
 

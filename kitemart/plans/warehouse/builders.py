@@ -345,16 +345,22 @@ def daily_event_long_from_dim(dim: DataFrame, user_fact: DataFrame) -> DataFrame
 
 def daily_fact_from_long(long_form: DataFrame) -> DataFrame:
     """Fold the long form into one row per day and type with the JSON array of payloads."""
-    grouped = long_form.groupBy("event_date", "event_type").agg(
+    # Read twice below (keys and payloads), so computed once.
+    long_form = long_form.checkpoint(eager=True)
+    # Ids follow ascending day with undated rows last, the order the fact is listed in. They are
+    # given to the keys alone, so that finished arrays are not moved again.
+    keys = assign_ids_in_order(long_form.select("event_date", "event_type").distinct(),
+                               ["event_date", "event_type"], "id", nulls_last=True)
+    keys = keys.select("id", F.col("event_date").alias("_date"), F.col("event_type").alias("_type"))
+    numbered = long_form.join(keys, F.col("event_date").eqNullSafe(F.col("_date")) & (F.col("event_type") == F.col("_type")))
+    grouped = numbered.groupBy("id", "event_date", "event_type").agg(
         F.sum("copies").cast("long").alias("total_events"),
         F.collect_list(F.struct("event_data", "copies")).alias("_payloads"))
     expanded = F.flatten(F.transform(
         F.array_sort(F.col("_payloads")),
         lambda p: F.array_repeat(p["event_data"], p["copies"].cast("int"))))
-    out = grouped.select("event_date", "event_type", "total_events",
-                         json_array_text(expanded).alias("event_data"))
-    # Ids follow ascending day with undated rows last, the order the fact is listed in.
-    return assign_ids_in_order(out, ["event_date", "event_type"], "id", nulls_last=True)
+    return grouped.select("id", "event_date", "event_type", "total_events",
+                          json_array_text(expanded).alias("event_data"))
 
 
 def fact_daily_event_performance(src: WarehouseSources) -> DataFrame:
