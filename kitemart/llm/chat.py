@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 END = "</turn>"
 _CONTROL = re.compile(r"\\|</turn>|### ")
 _ESCAPED = re.compile(r"\\(\\|</turn>|### )")
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*):\n((?:[^\\<]|\\(?:\\|</turn>|### )|<(?!/turn>))*)</turn>\n", re.S)
+_TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+):\n(?:[^\\<]++|\\(?:\\|</turn>|### )|<(?!/turn>))*+</turn>\n", re.S)
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 
 WINDOWS = ("conv_id long, window int, text string, n_turns int, n_repeated int, "
