@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -28,6 +29,10 @@ _CLOSED_BY = {"li": {"li"}, "p": _BLOCKS | _ASIDE, "dt": {"dt", "dd"}, "dd": {"d
               "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def branches(page: str) -> list[tuple[str, bool, str]]:
     """The text blocks of a page in order: (branch, in the article, text).
 
@@ -90,6 +95,7 @@ def site_noise(pages: DataFrame, least_pages: int = 10, least_importance: float
 
     The pages of a site are merged into one tree. A branch's importance is the entropy of its
     contents over the pages, from 0 where all pages say the same to 1 where each differs.
+    Pages of a site with equal blocks are copies of one page and count once.
     Articles are content by their presentation and are not judged.
     """
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,14 +103,16 @@ def site_noise(pages: DataFrame, least_pages: int = 10, least_importance: float
             rows = []
             for site, page in zip(batch["site"], batch["html"], strict=True):
                 texts: dict[str, int] = {}
-                for branch, article, text in branches(page):
+                found = branches(page)
+                for branch, article, text in found:
                     if not article:
                         texts[branch] = crc32(text.encode(), texts.get(branch, 0))
-                rows += [(site, branch, content) for branch, content in texts.items()]
-            yield pd.DataFrame(rows, columns=["site", "branch", "content"]).astype({"content": "int64"})
+                copy = _hash(*(part for branch, _, text in found for part in (branch, text)))
+                rows += [(site, copy, branch, content) for branch, content in texts.items()]
+            yield pd.DataFrame(rows, columns=["site", "page", "branch", "content"]).astype({"page": "int64", "content": "int64"})
 
-    seen = pages.mapInPandas(read, "site string, branch string, content long").groupBy("site", "branch", "content").agg(
-        F.count("*").cast("double").alias("n"))
+    seen = pages.mapInPandas(read, "site string, page long, branch string, content long").groupBy("site", "branch", "content").agg(
+        F.countDistinct("page").cast("double").alias("n"))
     spread = seen.groupBy("site", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     importance = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
     return (spread.where((F.col("pages") >= least_pages) & (importance < least_importance))

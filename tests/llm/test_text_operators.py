@@ -88,6 +88,18 @@ def test_main_text(spark):
     assert (got[1], got[2], got[12]) == ("", "no markup", "Story 12")
 
 
+def texts_of_pages(spark, pages: list[str], site: str = "http://a.org/") -> list[str]:
+    rows = [(i, f"{site}{i}", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div>Long story {0}</div><p>More of story {0}</p></body>"
+    pages = [page.format(0)] * 60 + [page.format(i) for i in range(1, 21)]
+    assert texts_of_pages(spark, pages) == [f"Long story {i}\nMore of story {i}" for i in [0] * 60 + list(range(1, 21))]
+    assert texts_of_pages(spark, pages[:12]) == ["Long story 0\nMore of story 0"] * 12
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(3)
     word = [f"w{i}" for i in range(500)]
