@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -20,15 +22,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = set("address article blockquote body dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre "
               "section table tbody td tfoot th thead tr ul caption details summary".split())
-# Parts of a page that are never its article, by element and by words in class, id or role.
-_ASIDE = set("nav header footer aside form button dialog menu head".split())
+# Parts of a page that are rarely its article, by element and by words in class, id or role.
+_ASIDE = set("nav header footer aside button dialog menu head".split())
 _ASIDE_WORDS = set("ad ads advert advertisement advertising banner sponsor sponsored promo nav navigation navbar menu breadcrumb "
                    "breadcrumbs header footer sidebar aside widget related cookie cookies consent notice alert popup modal newsletter "
                    "subscribe share social comment comments reply replies disqus contentinfo complementary search form".split())
-_CLOSED_BY = {"li": {"li"}, "p": _BLOCKS | _ASIDE, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
+_CLOSED_BY = {"li": {"li"}, "p": _BLOCKS | _ASIDE | {"form"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+class Mark(NamedTuple):
+    """An element whose class, id or role has a word for asides."""
+
+    at: int
+    exact: bool
+    in_article: bool
+
+
+class Element(NamedTuple):
+    """An open element and what holds for the text in it. Only blocks have a label."""
+
+    name: str
+    label: str
+    aside: bool
+    article: bool
+    marks: tuple[Mark, ...]
+
+
 def _hash(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
@@ -40,17 +60,19 @@ def branches(page: str) -> list[tuple[str, bool, str]]:
     out. Unclosed elements end with their parent.
     """
     out: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = []
+    around: list[tuple[Mark, ...]] = []
+    stack: list[Element] = []
     held: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
-        if text and not (stack and stack[-1][2]):
-            out.append(("/".join(s[1] for s in stack if s[1]), bool(stack and stack[-1][3]), text))
+        if text and not (stack and stack[-1].aside):
+            out.append(("/".join(s.label for s in stack if s.label), bool(stack and stack[-1].article), text))
+            around.append(stack[-1].marks if stack else ())
 
     def close(depth: int) -> None:
-        if any(s[0] in _BLOCKS or s[0] in _ASIDE or s[2] for s in stack[depth:]):
+        if any(s.label for s in stack[depth:]):
             flush()
         del stack[depth:]
 
@@ -63,7 +85,7 @@ def branches(page: str) -> list[tuple[str, bool, str]]:
             continue
         if tag[2]:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
+                if stack[depth].name == name:
                     close(depth)
                     break
             continue
@@ -72,22 +94,44 @@ def branches(page: str) -> list[tuple[str, bool, str]]:
         if name in _VOID:
             continue
         for depth in range(len(stack) - 1, -1, -1):
-            above = stack[depth][0]
+            above = stack[depth].name
             if name in _CLOSED_BY.get(above, ()):
                 close(depth)
                 break
             if above in _BLOCKS or above in _ASIDE:
                 break
         names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(tag[4])).lower()
-        dropped = name in _ASIDE or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
-        block = name in _BLOCKS or dropped
+        exact = name == "form" or not _ASIDE_WORDS.isdisjoint(names.split())
+        marked = exact or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        block = name in _BLOCKS or name in _ASIDE or marked
         if block:
             flush()
-        below = stack[-1] if stack else ("", "", False, False)
-        stack.append((name, f"{name}.{'.'.join(names.split())}" if block else "", below[2] or dropped, below[3] or name in ("article", "main")))
+        below = stack[-1] if stack else Element("", "", False, False, ())
+        marks = (*below.marks, Mark(tag.start(), exact, below.article)) if marked else below.marks
+        stack.append(Element(name, f"{name}.{'.'.join(names.split())}" if block else "", below.aside or name in _ASIDE,
+                             below.article or name in ("article", "main"), marks))
     held.append(page[at:])
     flush()
-    return out
+    asides = _asides(out, around)
+    return [found for found, marks in zip(out, around, strict=True) if asides.isdisjoint(marks)]
+
+
+def _asides(found: list[tuple[str, bool, str]], around: list[tuple[Mark, ...]]) -> set[Mark]:
+    """The marked elements that are asides.
+
+    An element around the article, or around most of the page's text, is none. One that is named
+    just like an aside, such as "ad" or "comments", needs more: no article text may lie outside of it.
+    """
+    inside: Counter[Mark] = Counter()
+    article_inside: Counter[Mark] = Counter()
+    for (_, article, text), marks in zip(found, around, strict=True):
+        for mark in marks:
+            inside[mark] += len(text)
+            article_inside[mark] += len(text) * article
+    whole, articles = sum(len(text) for *_, text in found), sum(len(text) for _, article, text in found if article)
+    return {mark for mark in inside
+            if not (not mark.in_article and 2 * article_inside[mark] > articles)
+            and not (2 * inside[mark] > whole and (not mark.exact or article_inside[mark] == articles))}
 
 
 def site_noise(pages: DataFrame, least_pages: int = 10, least_importance: float = 0.3) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from kitemart.llm.bpe import decode_documents, encode_documents
 from kitemart.llm.chat import escape, format_conversations, read_turns, unescape, windows_of
 from kitemart.llm.decontamination import contaminated_documents
-from kitemart.llm.main_text import main_text
+from kitemart.llm.main_text import branches, main_text
 from kitemart.llm.token_files import read_token_files, token_checksums, write_token_files
 from kitemart.llm.toxicity import score_toxicity
 from kitemart.llm.vector_search import quantised, top_k_by_inner_product
@@ -100,6 +100,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts_of_pages(spark, pages[:12]) == ["Long story 0\nMore of story 0"] * 12
 
 
+def test_classes_around_the_story_do_not_drop_it():
+    story = "<p>A story of some length.</p><p>It goes on for a while.</p>"
+    aside = '<div class="sidebar">Links</div>'
+
+    def texts(page: str) -> str:
+        return " ".join(text for *_, text in branches(page))
+
+    want = "A story of some length. It goes on for a while."
+    assert texts(f'<body class="has-sidebar"><div class="content with-header">{story}</div>{aside}</body>') == want
+    assert texts(f'<body class="has-sidebar"><article>{story}</article>{aside}</body>') == want
+    assert texts(f'<div class="with-header">{story}</div><article>Teaser</article>') == f"{want} Teaser"
+    assert texts(f'<form id="page">{story}</form>{aside}') == want
+    assert texts(f'<div class="ad">{story}</div><article>Short.</article>') == "Short."
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(3)
     word = [f"w{i}" for i in range(500)]
