@@ -8,7 +8,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
-from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from kitemart.llm.tables import stored
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
                   r"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_DIGITS = re.compile(r"\d+")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = set("address article blockquote body dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre "
               "section table tbody td tfoot th thead tr ul caption details summary".split())
@@ -56,7 +56,7 @@ def _hash(*parts: str) -> int:
 def branches(page: str) -> list[tuple[str, bool, str]]:
     """The text blocks of a page in order: (branch, in the article, text).
 
-    A branch names the elements above the block with their classes. Blocks of asides are left
+    A branch names the elements above the block with their classes, without digits. Blocks of asides are left
     out. Unclosed elements end with their parent.
     """
     out: list[tuple[str, bool, str]] = []
@@ -108,7 +108,7 @@ def branches(page: str) -> list[tuple[str, bool, str]]:
             flush()
         below = stack[-1] if stack else Element("", "", False, False, ())
         marks = (*below.marks, Mark(tag.start(), exact, below.article)) if marked else below.marks
-        stack.append(Element(name, f"{name}.{'.'.join(names.split())}" if block else "", below.aside or name in _ASIDE,
+        stack.append(Element(name, f"{name}.{'.'.join(_DIGITS.sub('', names).split())}" if block else "", below.aside or name in _ASIDE,
                              below.article or name in ("article", "main"), marks))
     held.append(page[at:])
     flush()
@@ -134,33 +134,42 @@ def _asides(found: list[tuple[str, bool, str]], around: list[tuple[Mark, ...]])
             and not (2 * inside[mark] > whole and (not mark.exact or article_inside[mark] == articles))}
 
 
-def site_noise(pages: DataFrame, least_pages: int = 10, least_importance: float = 0.3) -> DataFrame:
-    """Branches (site, noise) that carry little content of their own on a site.
+def site_noise(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
+    """Blocks (site, noise) that carry little content of their own on a site, by hash of branch and text.
 
-    The pages of a site are merged into one tree. A branch's importance is the entropy of its
-    contents over the pages, from 0 where all pages say the same to 1 where each differs.
+    The pages of a site are merged into one tree. A block's importance is mostly that of its
+    content, from 0 where all pages with its branch say the same to 1 where only one does. The rest is that
+    of its presentation: the entropy of the orders in which blocks follow each other below the
+    same element. The fewer pages a branch has, the less a shared text counts against it.
     Pages of a site with equal blocks are copies of one page and count once.
-    Articles are content by their presentation and are not judged.
     """
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for site, page in zip(batch["site"], batch["html"], strict=True):
-                texts: dict[str, int] = {}
                 found = branches(page)
-                for branch, article, text in found:
-                    if not article:
-                        texts[branch] = crc32(text.encode(), texts.get(branch, 0))
                 copy = _hash(*(part for branch, _, text in found for part in (branch, text)))
-                rows += [(site, copy, branch, content) for branch, content in texts.items()]
-            yield pd.DataFrame(rows, columns=["site", "page", "branch", "content"]).astype({"page": "int64", "content": "int64"})
-
-    seen = pages.mapInPandas(read, "site string, page long, branch string, content long").groupBy("site", "branch", "content").agg(
-        F.countDistinct("page").cast("double").alias("n"))
-    spread = seen.groupBy("site", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
-    importance = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
-    return (spread.where((F.col("pages") >= least_pages) & (importance < least_importance))
-            .groupBy("site").agg(F.collect_list("branch").alias("noise")))
+                found = [f for f in found if not f[1]]
+                below: dict[str, list[str]] = {}
+                for branch, _, _ in found:
+                    below.setdefault(branch.rpartition("/")[0], []).append(branch)
+                orders = {element: _hash(*order) for element, order in below.items()}
+                names = {branch: _hash(branch) for branch, _, _ in found}
+                rows += [(site, copy, name, orders[branch.rpartition("/")[0]], True) for branch, name in names.items()]
+                rows += [(site, copy, names[branch], _hash(branch, text), False) for branch, text in {(f[0], f[2]) for f in found}]
+            yield pd.DataFrame(rows, columns=["site", "page", "branch", "item", "is_order"]).astype(
+                {"page": "int64", "branch": "int64", "item": "int64", "is_order": "bool"})
+
+    seen = stored(pages.mapInPandas(read, "site string, page long, branch long, item long, is_order boolean")
+                  .groupBy("site", "branch", "item", "is_order").agg(F.countDistinct("page").cast("double").alias("n"))
+                  .where("is_order or n > 1"), "site-blocks")
+    spread = seen.where("is_order").groupBy("site", "branch").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")).where("pages > 1")
+    content = 1 - F.log("n") / F.log("pages") * (1 - 1 / (F.col("pages") * F.col("pages")))
+    presentation = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
+    return (seen.where("not is_order").join(spread, ["site", "branch"])
+            .where(0.8 * content + 0.2 * presentation < least_importance)
+            .groupBy("site").agg(F.collect_list("item").alias("noise")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -168,7 +177,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space; blocks are joined by line breaks. If a page
     marks an article or main part, only that counts; otherwise everything that is neither an
-    aside nor noise of its site. A null page has an empty text. Sites are hosts; pages without a url share one.
+    aside nor noise of its site. A page that would lose over 95 % of its text to noise is nearly a copy of others and keeps it. A null page has an empty text. Sites are hosts; pages without a url share one.
     """
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     sites = pages.select("page_id", "url", site.alias("site"), F.coalesce("html", F.lit("")).alias("html"))
@@ -182,7 +191,10 @@ def main_text(pages: DataFrame) -> DataFrame:
                 if any(article for _, article, _ in found):
                     found = [f for f in found if f[1]]
                 elif noise is not None:
-                    found = [f for f in found if f[0] not in set(noise)]
+                    drop = set(noise)
+                    own = [f for f in found if _hash(f[0], f[2]) not in drop]
+                    if 20 * sum(len(f[2]) for f in own) >= sum(len(f[2]) for f in found):
+                        found = own
                 texts.append("\n".join(text for _, _, text in found))
             yield batch[["page_id", "url"]].assign(text=texts)
 

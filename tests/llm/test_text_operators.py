@@ -115,6 +115,21 @@ def test_classes_around_the_story_do_not_drop_it():
     assert texts(f'<div class="ad">{story}</div><article>Short.</article>') == "Short."
 
 
+def test_shared_blocks_are_judged_one_by_one(spark):
+    page = "<body><p>Notice for all readers</p><p>Story {}</p><p>It ends so: {}</p></body>"
+    for n in (3, 5, 40):
+        assert texts_of_pages(spark, [page.format(i, i) for i in range(n)]) == [f"Story {i}\nIt ends so: {i}" for i in range(n)]
+    edited = "<body><p>" + "A long story. " * 20 + "</p><p>Seen {}</p></body>"
+    assert all(text.startswith("A long story.") for text in texts_of_pages(spark, [edited.format(i) for i in range(12)]))
+
+
+def test_varied_presentation_speaks_for_a_block(spark):
+    page = "<body><div class=bar><p>{}</p></div><div class=story><h2>{}</h2>{}</div></body>"
+    pages = [page.format("News" if i < 13 else f"Topic {i}", "Summary" if i < 13 else f"Part {i}", f"<p>Story {i}</p>" * (i + 1))
+             for i in range(30)]
+    assert texts_of_pages(spark, pages)[1] == "Summary\nStory 1\nStory 1"
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(3)
     word = [f"w{i}" for i in range(500)]
