@@ -134,8 +134,10 @@ def _asides(found: list[tuple[str, bool, str]], around: list[tuple[Mark, ...]])
             and not (2 * inside[mark] > whole and (not mark.exact or article_inside[mark] == articles))}
 
 
-def site_noise(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
-    """Blocks (site, noise) that carry little content of their own on a site, by hash of branch and text.
+def site_noise(pages: DataFrame, least_importance: float = 0.3, least_outside: float = 0.5) -> DataFrame:
+    """Blocks (site, noise, noise_outside) that carry little content of their own on a site, by hash of branch and text.
+
+    ``noise_outside`` has a higher limit, for blocks outside of a page's article.
 
     The pages of a site are merged into one tree. A block's importance is mostly that of its
     content, from 0 where all pages with its branch say the same to 1 where only one does. The rest is that
@@ -149,7 +151,6 @@ def site_noise(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
             for site, page in zip(batch["site"], batch["html"], strict=True):
                 found = branches(page)
                 copy = _hash(*(part for branch, _, text in found for part in (branch, text)))
-                found = [f for f in found if not f[1]]
                 below: dict[str, list[str]] = {}
                 for branch, _, _ in found:
                     below.setdefault(branch.rpartition("/")[0], []).append(branch)
@@ -168,16 +169,18 @@ def site_noise(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     content = 1 - F.log("n") / F.log("pages") * (1 - 1 / (F.col("pages") * F.col("pages")))
     presentation = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
     return (seen.where("not is_order").join(spread, ["site", "branch"])
-            .where(0.8 * content + 0.2 * presentation < least_importance)
-            .groupBy("site").agg(F.collect_list("item").alias("noise")))
+            .withColumn("importance", 0.8 * content + 0.2 * presentation).where(F.col("importance") < least_outside)
+            .groupBy("site").agg(F.collect_list(F.when(F.col("importance") < least_importance, F.col("item"))).alias("noise"),
+                                 F.collect_list("item").alias("noise_outside")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of each page (page_id, url, html): (page_id, url, text).
 
-    White space inside a block becomes one space; blocks are joined by line breaks. If a page
-    marks an article or main part, only that counts; otherwise everything that is neither an
-    aside nor noise of its site. A page that would lose over 95 % of its text to noise is nearly a copy of others and keeps it. A null page has an empty text. Sites are hosts; pages without a url share one.
+    White space inside a block becomes one space; blocks are joined by line breaks. Everything
+    counts that is neither an aside nor noise of its site. Where an article or main part holds most of a page's text,
+    blocks outside of it need more content of their own. A page that would lose over 95 % of its text to noise is nearly
+    a copy of others and keeps it. A null page has an empty text. Sites are hosts; pages without a url share one.
     """
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     sites = pages.select("page_id", "url", site.alias("site"), F.coalesce("html", F.lit("")).alias("html"))
@@ -186,17 +189,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for page, noise in zip(batch["html"], batch["noise"], strict=True):
+            for page, noise, outside in zip(batch["html"], batch["noise"], batch["noise_outside"], strict=True):
                 found = branches(page)
-                if any(article for _, article, _ in found):
-                    found = [f for f in found if f[1]]
-                elif noise is not None:
-                    drop = set(noise)
-                    own = [f for f in found if _hash(f[0], f[2]) not in drop]
-                    if 20 * sum(len(f[2]) for f in own) >= sum(len(f[2]) for f in found):
+                if outside is not None:
+                    whole = sum(len(text) for *_, text in found)
+                    mostly_article = 2 * sum(len(text) for _, article, text in found if article) > whole
+                    drop, drop_outside = set(noise), set(outside if mostly_article else noise)
+                    own = [f for f in found if _hash(f[0], f[2]) not in (drop if f[1] else drop_outside)]
+                    if 20 * sum(len(text) for *_, text in own) >= whole:
                         found = own
                 texts.append("\n".join(text for _, _, text in found))
             yield batch[["page_id", "url"]].assign(text=texts)
 
-    return (sites.join(noise, "site", "left").select("page_id", "url", "html", "noise")
+    return (sites.join(noise, "site", "left").select("page_id", "url", "html", "noise", "noise_outside")
             .mapInPandas(extract, "page_id long, url string, text string"))

@@ -130,6 +130,13 @@ def test_varied_presentation_speaks_for_a_block(spark):
     assert texts_of_pages(spark, pages)[1] == "Summary\nStory 1\nStory 1"
 
 
+def test_an_article_mark_does_not_decide_alone(spark):
+    teaser = "<body><div><p>The whole story {0}</p><p>and its end {0}</p></div><article>Read more</article></body>"
+    assert texts_of_pages(spark, [teaser.format(i) for i in range(12)]) == [f"The whole story {i}\nand its end {i}" for i in range(12)]
+    notice = "<body><article><p>Notice to all</p><p>The whole story {}</p></article></body>"
+    assert texts_of_pages(spark, [notice.format(i) for i in range(12)]) == [f"The whole story {i}" for i in range(12)]
+
+
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(3)
     word = [f"w{i}" for i in range(500)]
