@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -140,20 +141,27 @@ def test_an_article_mark_does_not_decide_alone(spark):
 def test_contamination_matches_exact_containment(spark):
     rng = random.Random(3)
     word = [f"w{i}" for i in range(500)]
-    items = [(i, " ".join(rng.choices(word, k=rng.randint(3, 40)))) for i in range(60)] + [(None, "a b c d e f"), (99, None)]
+    items = [(i, " ".join(rng.choices(word, k=rng.randint(3, 40)))) for i in range(60)] + [(None, "a b c d e f"), (99, None), (98, "W7"), (97, "今天天气很好。")]
     texts = []
     for i, (_, item) in enumerate(items[:60]):
         part = item.split(" ")
         cut = part[rng.randint(0, len(part) // 4):]
         texts.append((i, " ".join(rng.choices(word, k=300)) + " " + " ".join(cut).upper() + ", " + " ".join(rng.choices(word, k=50))))
-    texts += [(100, None), (101, ""), (None, items[0][1])]
+    texts += [(100, None), (101, ""), (None, items[0][1]), (102, "早上好，今天天气很好！"), (103, "w7")]
 
-    def shingles(text):
-        parts = (text or "").lower().replace(",", " ").split()
-        return {tuple(parts[i:i + 5]) for i in range(len(parts) - 4)}
+    def words(text):
+        return re.findall(r"\w+", (text or "").lower())
 
-    want = {(d, i) for d, t in texts for i, x in items if d is not None and i is not None and shingles(x)
-            and 100 * len(shingles(t) & shingles(x)) >= 80 * len(shingles(x))}
+    def shingles(text, n):
+        parts = words(text)
+        return {tuple(parts[i:i + n]) for i in range(len(parts) - n + 1)}
+
+    want = set()
+    for i, x in items:
+        n = min(5, len(words(x)))
+        if i is not None and n:
+            want |= {(d, i) for d, t in texts if d is not None and 100 * len(shingles(t, n) & shingles(x, n)) >= 80 * len(shingles(x, n))}
+    assert {(102, 97), (103, 98)} <= want
     got = contaminated_documents(spark.createDataFrame(texts, "doc_id long, text string"),
                                  spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
