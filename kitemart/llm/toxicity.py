@@ -3,17 +3,18 @@
 Many voters, lexicon words and word beginnings, each say "toxic" for the texts they occur in.
 A generative label model estimates from all documents how accurate each voter is and which
 voters merely repeat each other. Its posterior labels train a linear classifier, which scores
-whole texts.
+whole texts. The classifier also knows the words that mark toxic texts without any voter.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kitemart.llm.line_dedup import _LOWER
@@ -91,9 +92,10 @@ def fit_label_model(n: int, together: np.ndarray, prior: float, least_clean: np.
     return LabelModel(prior, toxic, clean, 1 / (1 + alike.sum(1)))
 
 
-def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on presence features, by gradient steps with momentum."""
-    weights, bias = np.zeros(width), float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
+def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on presence features, by gradient steps with momentum from the weights ``start``."""
+    width = len(start)
+    weights, bias = start, float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
     step, speed, bias_speed = 4.0, np.zeros(width), 0.0
     for _ in range(300):
         error = _sigmoid(np.bincount(rows, weights[columns], len(target)) + bias) - target
@@ -103,13 +105,29 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width:
     return weights, bias
 
 
+def _telling_words(sample: DataFrame) -> list[Row]:
+    """Words (word, bad, all) that toxic texts of the sample hold more often than chance explains for any of its words."""
+    counts = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
+    if not counts["bad"] or counts["bad"] == counts["n"]:
+        return []
+    rate = counts["bad"] / counts["n"]
+    words = stored(sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
+                   .agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).where("all > 2"), "silent-words")
+    share = F.col("bad") / F.col("all")
+    clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0)
+    surprise = F.col("all") * (share * F.log(share / rate) + clean)
+    # Every word found explains some of the sample's toxic texts, so their number is bounded by the sample.
+    return words.where((F.col("bad") > 2) & (share > max(0.5, rate)) & (surprise > math.log(words.count() + 1))).collect()
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, max_labelled: int = 20_000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text: (id, score) with a score from 0 to 1.
 
     ``labels`` (doc_id, toxic) are the rows to learn from. At most ``max_labelled`` of them,
     chosen by a hash of the id, pick the voters and train the classifier; voter statistics come from all
-    documents. Only words of the text count. Null or empty texts get the score of a text without telling words, and without labels of both kinds every score is
+    documents. Toxic texts without a voter teach the classifier every further word that they hold
+    more often than chance explains. Only words of the text count. Null or empty texts get the score of a text without telling words, and without labels of both kinds every score is
     the share of toxic labels, or 0.
     """
     spark = docs.sparkSession
@@ -145,17 +163,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
     voters = np.array([r["word"] for r in chosen], np.int64).view(np.uint64)
     least_clean = np.array([(r["all"] - r["bad"] + 0.5) / n_clean for r in chosen])
 
-    def votes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    def votes(block: TextBlock, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts hold which of the sorted hashes ``known``."""
         doc, hashes = word_features(block)
-        at = np.minimum(np.searchsorted(voters, hashes), len(voters) - 1)
-        hit = voters[at] == hashes
-        pairs = np.unique(doc[hit] * len(voters) + at[hit])
-        return pairs // len(voters), pairs % len(voters)
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        hit = known[at] == hashes
+        pairs = np.unique(doc[hit] * len(known) + at[hit])
+        return pairs // len(known), pairs % len(known)
 
     def agreements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, together = 0, np.zeros((len(voters), len(voters)), np.int64)
         for block in text_blocks(batches):
-            doc, voter = votes(block)
+            doc, voter = votes(block, voters)
             table = np.zeros((len(block.ids), len(voters)), np.float32)
             table[doc, voter] = 1
             together += np.rint(table.T @ table).astype(np.int64)
@@ -174,18 +193,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
             together[r["i"], r["j"]] = r["n"]
     model = fit_label_model(total, together, prior, least_clean)
 
-    wanted = {int(w): i for i, w in enumerate(voters.view(np.int64))}
-    telling = sample.select(F.array_intersect("words", F.array(*[F.lit(w) for w in wanted])).alias("words")).collect()
+    silent = sample.where(~F.arrays_overlap("words", F.lit(voters.view(np.int64))))
+    further = _telling_words(silent)
+    terms = np.concatenate((voters, np.array([r["word"] for r in further], np.int64).view(np.uint64)))
+    start = np.concatenate((np.zeros(len(voters)), [np.log((r["bad"] + 0.5) / (r["all"] - r["bad"] + 0.5) * (1 - prior) / prior) for r in further]))
+    order = np.argsort(terms)
+    terms, start, is_voter = terms[order], start[order], order < len(voters)
+
+    wanted = {int(w): i for i, w in enumerate(terms.view(np.int64))}
+    telling = sample.select("toxic", F.array_intersect("words", F.lit(terms.view(np.int64))).alias("words")).collect()
     rows = np.repeat(np.arange(len(telling)), [len(r["words"]) for r in telling])
     columns = np.array([wanted[w] for r in telling for w in r["words"]], np.int64)
     cast = np.zeros((len(telling), len(voters)))
-    cast[rows, columns] = 1
-    weights, bias = fit_linear(rows, columns, model.posterior(cast), len(voters))
+    spoken = is_voter[columns]
+    cast[rows[spoken], order[columns[spoken]]] = 1
+    # Where no voter speaks, the label model knows nothing, and a toxic label stands.
+    unheard = (cast.sum(1) == 0) & np.array([r["toxic"] == 1 for r in telling])
+    weights, bias = fit_linear(rows, columns, np.where(unheard, 1, model.posterior(cast)), start)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            doc, voter = votes(block)
+            doc, term = votes(block, terms)
             yield pa.record_batch([pa.array(block.ids, pa.int64(), from_pandas=True),
-                                   pa.array(_sigmoid(np.bincount(doc, weights[voter], len(block.ids)) + bias))], ["id", "score"])
+                                   pa.array(_sigmoid(np.bincount(doc, weights[term], len(block.ids)) + bias))], ["id", "score"])
 
     return texts.mapInArrow(score, "id long, score double")

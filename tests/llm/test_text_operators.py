@@ -194,3 +194,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[1000:])
     assert scores[9000] == scores[9001] < 0.5
     assert {r["score"] for r in score_toxicity(docs, docs.where("false")).collect()} == {0.0}
+
+
+def test_toxic_texts_without_a_voter_are_found(spark):
+    # Made-up texts; the marked words stand for insults, of which only the first kind finds room among the voters.
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(800)]
+    often, seldom = [f"vile{x}" for x in "ijklmnopqrst"], ["grok", "zult", "womp", "snip", "quiz", "jolt"]
+    rows = []
+    for i in range(1500):
+        insults = [] if i % 5 else rng.choices(seldom if i % 4 == 0 else often, k=3)
+        words = rng.choices(plain, k=60) + insults
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["id"]: r["score"] for r in score_toxicity(docs, docs.where("doc_id < 1000"), max_voters=8).collect()}
+    assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[1000:])
