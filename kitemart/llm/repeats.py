@@ -1,7 +1,7 @@
 """Which 64-bit hashes occur more than once in a corpus, found without shuffling the texts.
 
 Every task sends its hashes as packed, sorted 4-byte values, one row for each shard of the
-hash range. Each shard keeps two Bloom filters, for values seen once and values seen twice.
+hash range, and at most two of each value at a time. Each shard keeps two Bloom filters, for values seen once and values seen twice.
 The twice-seen filters have a fixed total size, so they can be broadcast: a second scan then
 picks out the few items that may repeat, and only those are shuffled for an exact check. If
 the corpus outgrows the filter, more items are checked exactly and results stay the same.
@@ -72,7 +72,10 @@ def split_hash(hashes: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndar
 
 
 def _packed(held: list[np.ndarray], shard_bits: int) -> pa.RecordBatch:
+    """The values of each shard, sorted. Two of a kind are enough to show that it repeats."""
     hashes = np.sort(np.concatenate(held))
+    kinds = hashes >> np.uint64(32 - shard_bits)
+    hashes = np.concatenate((hashes[:2], hashes[2:][kinds[2:] != kinds[:-2]]))
     shard, value = split_hash(hashes, shard_bits)
     edges = np.searchsorted(shard, np.arange((1 << shard_bits) + 1, dtype=np.uint64))
     value = value.astype("<u4")
@@ -101,7 +104,7 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
 
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("part")]
-        once = BloomFilter(max(1024, 32 * sum(map(len, parts))))
+        once = BloomFilter(max(1024, 32 * len(np.unique(np.concatenate(parts)))))
         twice = BloomFilter(bits)
         for values in parts:
             twice.add(values[1:][values[1:] == values[:-1]])

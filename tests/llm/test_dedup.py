@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kitemart.llm.jaccard_join import near_duplicate_components
 from kitemart.llm.line_dedup import drop_repeated_lines
+from kitemart.llm.repeats import _packed
 from kitemart.llm.span_dedup import drop_repeated_spans
 
 SCHEMA = "doc_id long, text string, id string, n_lines string"
@@ -93,3 +95,9 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert spans == [(0, False), (3, False), (3, False), (5, True)]
     groups = sorted((r["id"] or 0, r["component_id"]) for r in near_duplicate_components(docs).where("id is not null").collect())
     assert groups == [(3, 3), (3, 3), (5, 3)]
+
+
+def test_a_frequent_hash_is_sent_twice_at_most():
+    hashes = np.array([7 << 40] * 1000 + [9 << 50, 5], np.uint64)
+    parts = _packed([hashes[:600], hashes[600:]], shard_bits=4).column("part").to_pylist()
+    assert np.frombuffer(b"".join(parts), "<u4").tolist() == [0, 7 << 12, 7 << 12, 9 << 22]
