@@ -166,7 +166,8 @@ def site_noise(pages: DataFrame, least_importance: float = 0.3, least_outside: f
                   .where("is_order or n > 1"), "site-blocks")
     spread = seen.where("is_order").groupBy("site", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")).where("pages > 1")
-    content = 1 - F.log("n") / F.log("pages") * (1 - 1 / (F.col("pages") * F.col("pages")))
+    # On large sites the entropy alone would condemn a passage that a tenth of the pages quote.
+    content = F.greatest(1 - F.log("n") / F.log("pages") * (1 - 1 / (F.col("pages") * F.col("pages"))), 1 - F.col("n") / F.col("pages"))
     presentation = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
     return (seen.where("not is_order").join(spread, ["site", "branch"])
             .withColumn("importance", 0.8 * content + 0.2 * presentation).where(F.col("importance") < least_outside)

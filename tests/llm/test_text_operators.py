@@ -126,11 +126,17 @@ def test_shared_blocks_are_judged_one_by_one(spark):
 
 def test_varied_presentation_speaks_for_a_block(spark):
     page = "<body><div class=bar><p>{}</p></div><div class=story><h2>{}</h2>{}</div></body>"
-    pages = [page.format("News" if i < 13 else f"Topic {i}", "Summary" if i < 13 else f"Part {i}", f"<p>Story {i}</p>" * (i + 1))
+    pages = [page.format("News" if i < 22 else f"Topic {i}", "Summary" if i < 22 else f"Part {i}", f"<p>Story {i}</p>" * (i + 1))
              for i in range(30)]
     assert texts_of_pages(spark, pages)[1] == "Summary\nStory 1\nStory 1"
 
 
+def test_a_passage_that_some_pages_quote_stays(spark):
+    page = "<body><article><p>{}</p><p>The whole story {}</p></article></body>"
+    pages = [page.format("A common quote" if i < 60 else f"Opening {i}", i) for i in range(400)]
+    assert texts_of_pages(spark, pages)[5] == "A common quote\nThe whole story 5"
+
+
 def test_an_article_mark_does_not_decide_alone(spark):
     teaser = "<body><div><p>The whole story {0}</p><p>and its end {0}</p></div><article>Read more</article></body>"
     assert texts_of_pages(spark, [teaser.format(i) for i in range(12)]) == [f"The whole story {i}\nand its end {i}" for i in range(12)]
