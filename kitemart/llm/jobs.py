@@ -12,6 +12,7 @@ from kitemart.llm.decontamination import contaminated_documents
 from kitemart.llm.jaccard_join import near_duplicate_components
 from kitemart.llm.line_dedup import drop_repeated_lines
 from kitemart.llm.main_text import main_text
+from kitemart.llm.source_mix import mix_sources
 from kitemart.llm.span_dedup import drop_repeated_spans
 from kitemart.llm.tables import corpus_table
 from kitemart.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -81,3 +82,11 @@ def byte_pair_encoding_job(spark: SparkSession, root: str) -> DataFrame:
     return tokens.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = corpus_table(spark, root, "documents")
+    names = [r["source"] for r in docs.select("source").distinct().orderBy(F.asc_nulls_last("source")).collect()]
+    mix = mix_sources(docs, {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)})
+    return mix.groupBy(F.col("id").alias("doc_id"), "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
