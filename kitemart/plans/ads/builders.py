@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitemart.operators.components import connected_components
 from kitemart.functions.expressions import week_start
+from kitemart.operators.components import connected_components
+from kitemart.operators.lookahead import next_value
 from kitemart.plans.warehouse.builders import stacked_ads
 from kitemart.sources.tables import WarehouseSources
 
@@ -105,6 +106,31 @@ def client_households(src: WarehouseSources) -> DataFrame:
                       F.coalesce("ig_rows", F.lit(0)).alias("ig_rows"))
 
 
+def ad_audience_overlap(src: WarehouseSources, ads_per_block: int = 256) -> DataFrame:
+    """Pairs of ads that reached a common client, with the sizes of both audiences and their Jaccard overlap.
+
+    Clients with the same set of ads are counted first, and each distinct set is paired once. Large sets are cut into
+    blocks of ads and dealt out again before they are paired, so no task makes all pairs of a busy client.
+    """
+    seen = (stacked_ads(src).filter(F.col("id").isNotNull() & F.col("ads_id").isNotNull())
+            .select("id", "ads_id").distinct())
+    audiences = seen.groupBy("ads_id").agg(F.count(F.lit(1)).alias("clients"))
+    sets = (seen.groupBy("id").agg(F.array_sort(F.collect_list("ads_id")).alias("ads"))
+            .filter(F.size("ads") > 1).groupBy("ads").agg(F.count(F.lit(1)).alias("clients")))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("ads"), F.lit(ads_per_block)),
+                         lambda first: F.slice("ads", first, ads_per_block))
+    halves = sets.select("clients", blocks.alias("blocks")).select("clients", "blocks", F.posexplode("blocks").alias("i", "a"))
+    halves = halves.select("clients", "a", F.explode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("b"))
+    pairs = (halves.repartition("a", "b").select("clients", "b", F.explode("a").alias("ads_a"))
+             .select("clients", "ads_a", F.explode("b").alias("ads_b")).filter("ads_a < ads_b")
+             .groupBy("ads_a", "ads_b").agg(F.sum("clients").alias("shared_clients")))
+    a, b = (audiences.select(F.col("ads_id").alias(f"ads_{x}"), F.col("clients").alias(f"clients_{x}")) for x in "ab")
+    out = pairs.join(a, "ads_a").join(b, "ads_b")
+    either = F.col("clients_a") + F.col("clients_b") - F.col("shared_clients")
+    return out.select("ads_a", "ads_b", "clients_a", "clients_b", "shared_clients",
+                      (F.col("shared_clients") / either).alias("overlap"))
+
+
 # ---------------------------------------------------------------- attribution
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -166,6 +192,32 @@ def last_touch_attribution(src: WarehouseSources, window_days: int = 7,
         F.count(F.lit(1)).alias("conversions"))
 
 
+def ad_exposure_to_conversion_lag(src: WarehouseSources, accuracy: int = 10_000) -> DataFrame:
+    """Per ad, how many of its exposures a conversion followed, and percentiles of the hours in between.
+
+    An exposure's conversion is the next one by any user of its client, at the same time or however much later. A percentile
+    is one of the ad's lags, with a rank off by at most 1 / ``accuracy`` of them.
+    """
+    users = src.users.select("id", "client_id").filter(F.col("client_id").isNotNull())
+    conversions = (src.events.filter((F.col("event_type") == "conversion") & F.col("timestamp").isNotNull())
+                   .select("user_id", "timestamp").distinct())
+    conversions = (conversions.join(users, F.col("user_id") == F.col("id"))
+                   .select(F.col("client_id").alias("client"), F.col("timestamp").alias("t")).distinct())
+    exposures = stacked_ads(src).filter(
+        F.col("id").isNotNull() & F.col("ads_id").isNotNull() & F.col("timestamp").isNotNull())
+    # At equal times an exposure comes first, so that the conversion follows it.
+    rows = (exposures.select(F.col("id").alias("client"), F.col("timestamp").alias("t"), F.lit(0).alias("kind"), "ads_id",
+                             F.lit(None).cast("timestamp_ntz").alias("converted_at"))
+            .unionByName(conversions.select("client", "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("ads_id"),
+                                            F.col("t").alias("converted_at"))))
+    followed = next_value(rows, ["client"], ["t", "kind"], "converted_at", "next").filter("kind = 0")
+    micros = F.unix_micros(F.col("next").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))
+    lags = followed.select("ads_id", (micros / 3_600_000_000).alias("lag"))
+    shares = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    out = lags.groupBy("ads_id").agg(F.count(F.lit(1)).alias("exposures"), F.count("lag").alias("converted"), shares.alias("p"))
+    return out.select("ads_id", "exposures", "converted", *[F.get("p", F.lit(i)).alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
 # ---------------------------------------------------------------- identity graph
 
 def identity_components(spark: SparkSession, src: WarehouseSources) -> DataFrame:

@@ -53,6 +53,14 @@ def last_touch_attribution_job(spark: SparkSession, root: str) -> DataFrame:
     return B.last_touch_attribution(_src(spark, root))
 
 
+def ad_audience_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.ad_audience_overlap(_src(spark, root))
+
+
+def ad_exposure_to_conversion_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.ad_exposure_to_conversion_lag(_src(spark, root))
+
+
 def identity_components_job(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     return B.identity_components(spark, _src(spark, root))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitemart.functions.expressions import (mean_of_three, month_start, strip_text,
-                                            week_start, year_difference)
-from kitemart.operators.sessions import sessionize
+from kitemart.functions.expressions import (json_text_kind, json_value, mean_of_three, month_start,
+                                            strip_text, week_start, year_difference)
+from kitemart.operators.lookahead import next_value
+from kitemart.operators.sessions import session_numbers, sessionize
 from kitemart.plans.warehouse.builders import stacked_ads
 from kitemart.sources.tables import WarehouseSources
 
@@ -209,6 +210,24 @@ def session_conversion_rate(src: WarehouseSources, gap_seconds: int = 1800) -> D
     return out.withColumn("conversion_rate", F.col("converting_sessions") / F.col("sessions"))
 
 
+def page_flow(src: WarehouseSources, gap_seconds: int = 1800) -> DataFrame:
+    """Where visitors go next from each page within a session; NULL where they leave.
+
+    A session ends after ``gap_seconds`` without any event. Repeated deliveries of a view count once.
+    """
+    views = src.events.filter((F.col("event_type") == "page_view") & F.col("user_id").isNotNull()
+                              & F.col("timestamp").isNotNull()).select("user_id", "timestamp", "event_data").distinct()
+    data = json_value(F.col("event_data"))
+    page = F.try_variant_get(data, "$.page", "variant")
+    is_text = (json_text_kind(data) == "object") & (json_text_kind(page) == "string")
+    views = views.select("user_id", "timestamp", F.when(is_text, F.try_variant_get(page, "$", "string")).alias("page"))
+    views = views.filter(F.col("page").isNotNull()).join(
+        session_numbers(src.events, "user_id", "timestamp", gap_seconds), ["user_id", "timestamp"])
+    steps = next_value(views, ["user_id", "session_no"], ["timestamp", "page"], "page", "next_page")
+    per_user = steps.groupBy("page", "next_page", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("page", "next_page").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("users"))
+
+
 def warehouse_reconciliation(src: WarehouseSources) -> DataFrame:
     """Per user, the user fact's totals beside the plain totals and how much each is inflated.
 

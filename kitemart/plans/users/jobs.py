@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitemart.plans.users import builders as B
-from kitemart.session import prepare
+from kitemart.plans.users import identity
+from kitemart.session import fresh_location, prepare
 from kitemart.sources.tables import warehouse_sources
 
 
@@ -73,5 +74,19 @@ def session_conversion_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return B.session_conversion_rate(warehouse_sources(prepare(spark), root))
 
 
+def page_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.page_flow(warehouse_sources(prepare(spark), root))
+
+
+def user_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    src = warehouse_sources(prepare(spark), root)
+    return identity.merge_users(spark, src, fresh_location(spark, "user-merge"))
+
+
+def cart_recovery_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    src = warehouse_sources(prepare(spark), root)
+    return identity.export_cart_recovery_audience(spark, src, fresh_location(spark, "cart-recovery"))
+
+
 def warehouse_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return B.warehouse_reconciliation(warehouse_sources(prepare(spark), root))
