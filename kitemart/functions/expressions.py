@@ -78,6 +78,20 @@ def parse_int(text: Column) -> Column:
     return F.when(well_formed, value)
 
 
+def written_figure(text: Column) -> Column:
+    """The whole number that a text such as ``~1,234,567`` or ``2.5 million`` states, else NULL.
+
+    Allowed are a leading ``~``, digits that are plain or in groups of three with commas, and then nothing or a fraction
+    of up to six digits, white space and ``million`` in any case. Numbers beyond 64 bits give NULL.
+    """
+    grammar = rf"(?i)^~?([0-9]+|[0-9]{{1,3}}(?:,[0-9]{{3}})+)(?:(?:\.([0-9]{{1,6}}))?[{_WS}]+(million))?$"
+    whole = F.translate(F.regexp_extract(text, grammar, 1), ",", "")
+    # A million shifts the decimal point by six places, so the digits only need to be joined.
+    shifted = F.when(F.regexp_extract(text, grammar, 3) != "", F.rpad(F.regexp_extract(text, grammar, 2), 6, "0")).otherwise("")
+    digits = F.regexp_replace(F.concat(whole, shifted), "^0+(?=[0-9])", "")
+    return F.when(whole != "", digits.try_cast("bigint"))
+
+
 def json_text_kind(value: Column) -> Column:
     """The JSON kind of a variant value: string, number, boolean, null, object or array."""
     schema = F.schema_of_variant(value)

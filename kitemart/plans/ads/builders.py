@@ -215,7 +215,8 @@ def ad_exposure_to_conversion_lag(src: WarehouseSources, accuracy: int = 10_000)
     lags = followed.select("ads_id", (micros / 3_600_000_000).alias("lag"))
     shares = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     out = lags.groupBy("ads_id").agg(F.count(F.lit(1)).alias("exposures"), F.count("lag").alias("converted"), shares.alias("p"))
-    return out.select("ads_id", "exposures", "converted", *[F.get("p", F.lit(i)).alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    return out.select("ads_id", "exposures", "converted",
+                      *[F.get("p", F.lit(i)).alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
 
 
 # ---------------------------------------------------------------- identity graph

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitemart.functions.expressions import json_text_kind, json_value
+from kitemart.functions.expressions import json_text_kind, json_value, written_figure
 from kitemart.sources.html import html_table_extract
 
 COUNTRY_COLUMNS = ["country", "country_code", "latitude", "longitude"]
@@ -89,6 +89,21 @@ def geocode_enrich(rows: DataFrame, responses: DataFrame) -> DataFrame:
                          .alias("status"))
 
 
+def country_populations(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """One figure per country from the population texts of ``country_rows``, with the country's location.
+
+    ``population`` is the figure of the latest crawl that states one, the largest if several do.
+    """
+    read = rows.select("country", "fetched_at", written_figure(F.col("populations")).alias("figure"))
+    latest = F.max(F.when(F.col("figure").isNotNull(), F.struct("fetched_at", "figure")))
+    per_country = read.groupBy("country").agg(
+        latest["figure"].alias("population"), F.min("figure").alias("lowest"), F.max("figure").alias("highest"),
+        F.count("figure").alias("figures"), F.count(F.lit(1)).alias("rows"))
+    located = per_country.join(best_answers(responses), F.col("country") == F.col("query"), "left")
+    return located.select("country", "country_code", "latitude", "longitude", "population", "lowest", "highest",
+                          "figures", "rows")
+
+
 def unmatched_countries(enriched: DataFrame, responses: DataFrame) -> DataFrame:
     missing = enriched.filter(F.col("status") == "not_found").groupBy("country").agg(
         F.count(F.lit(1)).alias("rows"))

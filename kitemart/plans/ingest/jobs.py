@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from kitemart.plans.ingest import builders as B
 from kitemart.session import fresh_location, prepare
 from kitemart.sources.http import UrllibTransport, http_fetch
+from kitemart.sources.ledger import fetch_missing, http_requests
 from kitemart.sources.sinks import jdbc_append, jdbc_read
 from kitemart.sources.tables import read_table
 
@@ -56,11 +57,19 @@ def unmatched_countries_job(spark: SparkSession, root: str) -> DataFrame:
     return B.unmatched_countries(enriched, responses)
 
 
+def country_populations_job(spark: SparkSession, root: str) -> DataFrame:
+    pages, responses = _inputs(spark, root)
+    return B.country_populations(B.country_rows(B.extracted_rows(B.page_latest_fetch(pages))), responses)
+
+
 def http_fetch_job(spark: SparkSession, root: str) -> DataFrame:
-    """GET every distinct crawled URL again; network failures come back as errors."""
+    """GET every distinct crawled URL again; network failures come back as errors.
+
+    The answers are stored first, so reading the result again makes no requests.
+    """
     pages = _inputs(spark, root)[0]
-    return http_fetch(pages.select("url").distinct(), "url",
-                      lambda: UrllibTransport(timeout=5.0, retries=1))
+    requests = http_requests(lambda: UrllibTransport(timeout=5.0, retries=1), most_answers=1)
+    return fetch_missing(spark, pages, fresh_location(spark, "fetched"), requests).drop("answers")
 
 
 # ---------------------------------------------------------------- the country table

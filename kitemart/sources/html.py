@@ -8,14 +8,19 @@ attribute, split on white space, contains the wanted token (case-sensitive).
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from typing import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 EXTRACT_SCHEMA = ("url string, fetched_at timestamp_ntz, row_no int, headers array<string>, "
                   "cells array<string>, status string")
 
+_ARROW_SCHEMA = pa.schema([
+    ("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("row_no", pa.int32()),
+    ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string())), ("status", pa.string())])
+
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
          "param", "source", "track", "wbr"}
 
@@ -103,24 +108,25 @@ def extract_table(html: str | None, http_status, table_class: str = "cats"):
     return "ok", headers, rows
 
 
+def table_rows(batches: Iterable[pa.RecordBatch], table_class: str) -> Iterator[pa.RecordBatch]:
+    """The output rows of each page, passed on before the next page is parsed."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            page = {name: batch.column(name)[place].as_py() for name in ("url", "fetched_at", "http_status", "html")}
+            status, headers, rows = extract_table(page["html"], page["http_status"], table_class)
+            key = {"url": page["url"], "fetched_at": page["fetched_at"], "status": status}
+            out = [{**key, "row_no": i, "headers": headers, "cells": cells} for i, cells in enumerate(rows, start=1)]
+            if status != "ok":
+                out = [key]
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+
+
 def html_table_extract(pages: DataFrame, table_class: str = "cats") -> DataFrame:
-    """One row per data row of each page's table, or one status row for a failed page."""
-
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
-        for pdf in batches:
-            out = []
-            for url, fetched_at, status_code, html in zip(
-                    pdf["url"], pdf["fetched_at"], pdf["http_status"], pdf["html"]):
-                code = None if pd.isna(status_code) else int(status_code)
-                text = None if html is None or (isinstance(html, float) and pd.isna(html)) else html
-                status, headers, rows = extract_table(text, code, table_class)
-                if status != "ok":
-                    out.append((url, fetched_at, None, None, None, status))
-                for i, cells in enumerate(rows, start=1):
-                    out.append((url, fetched_at, i, headers, cells, "ok"))
-            yield pd.DataFrame(out, columns=["url", "fetched_at", "row_no", "headers", "cells",
-                                             "status"])
+    """One row per data row of each page's table, or one status row for a failed page.
 
+    A task holds one Arrow batch of pages, which Spark limits in bytes
+    (``spark.sql.execution.arrow.maxBytesPerBatch``), and the parsed form of one page.
+    """
     cols = pages.select("url", "fetched_at", "http_status", "html")
-    return cols.mapInPandas(run, EXTRACT_SCHEMA)
+    return cols.mapInArrow(lambda batches: table_rows(batches, table_class), EXTRACT_SCHEMA)

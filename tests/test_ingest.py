@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from kitemart.functions.expressions import written_figure
 from kitemart.plans.ingest import builders as B
 from kitemart.plans.ingest import jobs as J
-from kitemart.sources.html import extract_table
+from kitemart.sources.html import extract_table, table_rows
 from kitemart.sources.http import http_fetch
 from kitemart.sources.tables import COUNTRY_PAGES, GEOCODE_RESPONSES
 
@@ -168,3 +171,66 @@ def test_live_ingest_with_fake_services(spark, tmp_path):
     assert ("name", "Nowhere", "not_found") in statuses
     responses = spark.read.parquet(str(tmp_path / "live" / "fetched" / "*" / "responses"))
     assert responses.count() == 3 and "k-test" not in "".join(r.body for r in responses.collect())
+
+
+def test_written_figures(spark):
+    cases = {"1,234,567": 1234567, "2.5 million": 2500000, "~3,000": 3000, "n/a": None, "": None, None: None, "12,34": None,
+             "1234,567": None, "0.000001\tMILLION": 1, "~1.0000001 million": None, "3 million": 3000000, "3million": None, "1.5": None,
+             "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "00000000000000000000000007": 7, "~ 5": None, "5 ": None,
+             "9223372036855 million": None, "-4": None, "1,000 million": 10**9, "٣": None, "0": 0, "7\xa0million": 7000000}
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "i int, text string")
+    got = {r["i"]: r["figure"] for r in rows.select("i", written_figure(F.col("text")).alias("figure")).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_latest_figure_of_each_country(spark):
+    def t(day: int) -> dt.datetime:
+        return dt.datetime(2024, 1, day)
+
+    rows = spark.createDataFrame(
+        [("u", t(1), 1, "X", "500"), ("u", t(2), 1, "X", "~20"), ("v", t(2), 1, "X", "30"), ("u", t(3), 1, "X", "n/a"),
+         ("u", t(3), 2, "Y", None)],
+        "url string, fetched_at timestamp_ntz, row_no int, country string, populations string")
+    answer = '{"results":[{"components":{"country_code":"xx"},"geometry":{"lat":1,"lng":2}}]}'
+    got = {tuple(r) for r in B.country_populations(rows, _responses(spark, [("X", 200, answer)])).collect()}
+    assert got == {("X", "xx", 1.0, 2.0, 30, 20, 500, 3, 4), ("Y", None, None, None, None, None, None, 0, 1)}
+
+
+def test_pages_are_passed_on_one_by_one():
+    page = PAGE.replace("<tr><th>Sub heading</th></tr>", "")
+    schema = pa.schema([("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("http_status", pa.int32()), ("html", pa.string())])
+    batch = pa.RecordBatch.from_pylist(
+        [{"url": f"u{i}", "http_status": 200, "html": page if i % 2 else None} for i in range(4)], schema=schema)
+    served = []
+
+    def pages():
+        served.append(1)
+        yield batch
+        served.append(2)
+        yield batch
+
+    out = table_rows(pages(), "cats")
+    assert [next(out).num_rows for _ in range(4)] == [1, 3, 1, 3] and served == [1]
+    assert next(out)["url"].to_pylist() == ["u0"] and served == [1, 2]
+
+
+def test_database_append_binds_values_in_batches(spark, monkeypatch):
+    # No database: the writer's last step is replaced and its options are recorded.
+    calls = []
+    options = DataFrameWriter.option
+
+    def option(self, key, value):
+        calls.append((key, value))
+        return options(self, key, value)
+
+    monkeypatch.setattr(DataFrameWriter, "option", option)
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, mode: calls.append(("mode", mode)) or self)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, url, table, properties: calls.append(
+        (url, table, properties, self._df.columns)))
+    rows = spark.createDataFrame([("Côte d'Ivoire", None, 1.0, 2.0, "x")],
+                                 "country string, country_code string, latitude double, longitude double, extra string")
+    monkeypatch.setattr(J, "jdbc_read", lambda spark, url, table, properties: ("read back", url, table, properties))
+    url, login = "jdbc:made-up:db", {"user": "u"}
+    assert J.country_db_append(rows, url, login) == ("read back", url, "country", login)
+    assert ("mode", "append") in calls and ("batchsize", "1000") in calls and ("isolationLevel", "READ_COMMITTED") in calls
+    assert calls[-1] == (url, "country", login, B.COUNTRY_COLUMNS)
