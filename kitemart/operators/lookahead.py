@@ -18,11 +18,11 @@ def next_value(rows: DataFrame, keys: list[str], order: list[str], value: str, n
     """Add ``name``: the first non-NULL ``value`` among the rows that follow a row within its ``keys``, else NULL.
 
     Rows follow each other by ``order``, whose first column is a time. Neither the keys nor that time may be NULL. The order
-    of rows that are equal in all of it is open.
+    of rows that are equal in all of it is open. The rows are stored once, as they are read twice.
     """
     backwards = [F.desc(c) for c in order]
     later = Window.partitionBy(*keys, "_slice").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds))
+    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds)).checkpoint()
     near = sliced.withColumn("_near", F.last(value, ignorenulls=True).over(later))
     first = F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value"))))
     slices = sliced.groupBy(*keys, "_slice").agg(first.alias("_first"))

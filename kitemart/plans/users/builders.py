@@ -217,11 +217,13 @@ def page_flow(src: WarehouseSources, gap_seconds: int = 1800) -> DataFrame:
     """
     views = src.events.filter((F.col("event_type") == "page_view") & F.col("user_id").isNotNull()
                               & F.col("timestamp").isNotNull()).select("user_id", "timestamp", "event_data").distinct()
-    data = json_value(F.col("event_data"))
-    page = F.try_variant_get(data, "$.page", "variant")
-    is_text = (json_text_kind(data) == "object") & (json_text_kind(page) == "string")
-    views = views.select("user_id", "timestamp", F.when(is_text, F.try_variant_get(page, "$", "string")).alias("page"))
-    views = views.filter(F.col("page").isNotNull()).join(
+    # One step for each value, so that each payload is parsed once. Pages are filtered once they are stored.
+    data = views.select("user_id", "timestamp", json_value(F.col("event_data")).alias("data"))
+    found = data.select("user_id", "timestamp", json_text_kind(F.col("data")).alias("kind"),
+                        F.try_variant_get("data", "$.page", "variant").alias("page"))
+    is_text = (F.col("kind") == "object") & (json_text_kind(F.col("page")) == "string")
+    pages = found.select("user_id", "timestamp", F.when(is_text, F.try_variant_get("page", "$", "string")).alias("page"))
+    views = pages.checkpoint().filter(F.col("page").isNotNull()).join(
         session_numbers(src.events, "user_id", "timestamp", gap_seconds), ["user_id", "timestamp"])
     steps = next_value(views, ["user_id", "session_no"], ["timestamp", "page"], "page", "next_page")
     per_user = steps.groupBy("page", "next_page", "user_id").agg(F.count(F.lit(1)).alias("n"))
