@@ -113,7 +113,7 @@ def shingle_sets(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]:
         grams ^= grams >> np.uint64(29)
     keys = np.sort(docs.astype(np.uint64) << np.uint64(TOKEN_BITS) | mix(grams) >> np.uint64(64 - TOKEN_BITS))
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    edges = np.searchsorted(keys, np.arange(len(room) + 1, dtype=np.uint64) << np.uint64(TOKEN_BITS))
+    edges = np.searchsorted(keys >> np.uint64(TOKEN_BITS), np.arange(len(room) + 1, dtype=np.uint64))
     return keys & np.uint64((1 << TOKEN_BITS) - 1), edges
 
 

@@ -101,3 +101,12 @@ def test_a_frequent_hash_is_sent_twice_at_most():
     hashes = np.array([7 << 40] * 1000 + [9 << 50, 5], np.uint64)
     parts = _packed([hashes[:600], hashes[600:]], shard_bits=4).column("part").to_pylist()
     assert np.frombuffer(b"".join(parts), "<u4").tolist() == [0, 7 << 12, 7 << 12, 9 << 22]
+
+
+def test_many_short_texts(spark):
+    # More short texts in a row than a block of documents holds.
+    texts = [f"note {i % 4900} of the {i % 7} kind" for i in range(5000)]
+    first = {t: i for i, t in reversed(list(enumerate(texts)))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = near_duplicate_components(docs, words=3, percent=90).collect()
+    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (4, first[t]) for i, t in enumerate(texts)}
