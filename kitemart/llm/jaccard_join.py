@@ -246,6 +246,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     described = stored(texts.mapInArrow(
         describe, "id long, n_shingles long, set_id long, entries array<long>, grams binary"), "shingle-sets")
+    seen.destroy()
     filled = described.where("n_shingles > 0 and id is not null")
     sets = filled.groupBy("set_id").agg(F.min("id").alias("first_id"))
     components = connected_components(_links(filled, percent))
@@ -281,7 +282,8 @@ def _links(described: DataFrame, percent: int) -> DataFrame:
                   F.lit(-1).cast("long").alias("j"))).otherwise(F.struct(
                       F.col("component").alias("family"), F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))))
               .select("id", "set_id", "cell.*"))
-    cells = described.where("grams is not null").select("id", "grams").join(places, "id").drop("id")
+    # Stored first, so that Spark knows their size and moves the n-grams only if it must.
+    cells = described.where("grams is not null").select("id", "grams").join(stored(places, "cells"), "id").drop("id")
 
     def link(table: pa.Table) -> pa.Table:
         sets = table.column("set_id").to_numpy()
