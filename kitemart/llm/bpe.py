@@ -190,6 +190,10 @@ class Vocabulary:
                 out.append(self.encode_exact(text))
         return out
 
+    def forget(self) -> None:
+        """Free what was learned from texts. Python workers outlive their tasks."""
+        self.pieces, self.cache = {}, {}
+
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -238,6 +242,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
                 ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.record_batch([batch.column(0).slice(first, len(texts)), ids], ["id", "ids"])
                 first += len(texts)
+        model.forget()
 
     return id_and_text(docs, id_col, text_col).mapInArrow(encode, "id long, ids array<int>")
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kitemart.llm.line_dedup import _LOWER
 from kitemart.llm.tables import id_and_text, stored
@@ -121,14 +122,17 @@ def _telling_words(sample: DataFrame) -> list[Row]:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, max_labelled: int = 20_000,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", add_as: str | None = None) -> DataFrame:
     """Score every whole text: (id, score) with a score from 0 to 1.
 
+    With ``add_as``, the rows of ``docs`` are returned whole instead, with the score in a new column of that name.
+
     ``labels`` (doc_id, toxic) are the rows to learn from. At most ``max_labelled`` of them,
     chosen by a hash of the id, pick the voters and train the classifier; voter statistics come from all
     documents. Toxic texts without a voter teach the classifier every further word that they hold
-    more often than chance explains. Only words of the text count. Null or empty texts get the score of a text without telling words, and without labels of both kinds every score is
-    the share of toxic labels, or 0.
+    more often than chance explains. With fewer than three voters there is nothing to compare, and the classifier learns
+    from the labels themselves. Only words of the text count. Null or empty texts get the score of a text without telling words.
+    Without labels of both kinds, or without a telling word, every score is the share of toxic labels, or 0.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
@@ -151,14 +155,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = counts.get(1, 0), counts.get(0, 0)
     prior = n_toxic / max(1, n_toxic + n_clean)
+    same = docs.withColumn(add_as, F.lit(float(prior))) if add_as else texts.select("id", F.lit(float(prior)).alias("score"))
     if not n_toxic or not n_clean:
-        return texts.select("id", F.lit(float(prior)).alias("score"))
+        return same
     lift = F.log((F.col("bad") + 0.1) / n_toxic) - F.log((F.col("all") - F.col("bad") + 0.5) / n_clean)
     chosen = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).where(F.col("bad") >= max(5, n_toxic // 100))
               .withColumn("lift", lift).where("lift > 2.5").orderBy(F.desc(F.col("lift") * F.sqrt("bad")), "word").limit(max_voters).collect())
-    if len(chosen) < 3:
-        return texts.select("id", F.lit(float(prior)).alias("score"))
     chosen = sorted(chosen, key=lambda r: r["word"] % (1 << 64))
     voters = np.array([r["word"] for r in chosen], np.int64).view(np.uint64)
     least_clean = np.array([(r["all"] - r["bad"] + 0.5) / n_clean for r in chosen])
@@ -183,20 +186,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
         yield pa.record_batch([pa.array(np.append(i, -1)), pa.array(np.append(j, -1)), pa.array(np.append(together[i, j], total))],
                               ["i", "j", "n"])
 
-    together = np.zeros((len(voters), len(voters)))
-    total = 0
-    # At most max_voters squared rows.
-    for r in texts.mapInArrow(agreements, "i long, j long, n long").groupBy("i", "j").agg(F.sum("n").alias("n")).collect():
-        if r["i"] < 0:
-            total = r["n"]
-        else:
-            together[r["i"], r["j"]] = r["n"]
-    model = fit_label_model(total, together, prior, least_clean)
+    model = None
+    if len(voters) >= 3:
+        together = np.zeros((len(voters), len(voters)))
+        total = 0
+        # At most max_voters squared rows.
+        for r in texts.mapInArrow(agreements, "i long, j long, n long").groupBy("i", "j").agg(F.sum("n").alias("n")).collect():
+            if r["i"] < 0:
+                total = r["n"]
+            else:
+                together[r["i"], r["j"]] = r["n"]
+        model = fit_label_model(total, together, prior, least_clean)
 
     silent = sample.where(~F.arrays_overlap("words", F.lit(voters.view(np.int64))))
     further = _telling_words(silent)
     terms = np.concatenate((voters, np.array([r["word"] for r in further], np.int64).view(np.uint64)))
     start = np.concatenate((np.zeros(len(voters)), [np.log((r["bad"] + 0.5) / (r["all"] - r["bad"] + 0.5) * (1 - prior) / prior) for r in further]))
+    if not len(terms):
+        return same
     order = np.argsort(terms)
     terms, start, is_voter = terms[order], start[order], order < len(voters)
 
@@ -208,13 +215,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
     spoken = is_voter[columns]
     cast[rows[spoken], order[columns[spoken]]] = 1
     # Where no voter speaks, the label model knows nothing, and a toxic label stands.
-    unheard = (cast.sum(1) == 0) & np.array([r["toxic"] == 1 for r in telling])
-    weights, bias = fit_linear(rows, columns, np.where(unheard, 1, model.posterior(cast)), start)
+    toxic = np.array([r["toxic"] == 1 for r in telling])
+    target = np.where((cast.sum(1) == 0) & toxic, 1, model.posterior(cast)) if model else toxic.astype(float)
+    weights, bias = fit_linear(rows, columns, target, start)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            doc, term = votes(block, terms)
-            yield pa.record_batch([pa.array(block.ids, pa.int64(), from_pandas=True),
-                                   pa.array(_sigmoid(np.bincount(doc, weights[term], len(block.ids)) + bias))], ["id", "score"])
+    rows, text_at, kept = (docs, docs.columns.index(text_col), len(docs.columns)) if add_as else (texts, 1, 1)
+    name = add_as or "score"
 
-    return texts.mapInArrow(score, "id long, score double")
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.record_batch([pa.array(np.arange(batch.num_rows)), batch.column(text_at)], ["row", "text"])
+            scores = [np.zeros(0)]
+            for block in text_blocks([numbered]):
+                doc, term = votes(block, terms)
+                scores.append(_sigmoid(np.bincount(doc, weights[term], len(block.ids)) + bias))
+            yield pa.record_batch([*batch.columns[:kept], pa.array(np.concatenate(scores))], [*batch.schema.names[:kept], name])
+
+    return rows.mapInArrow(score, T.StructType([*rows.schema.fields[:kept], T.StructField(name, T.DoubleType())]))

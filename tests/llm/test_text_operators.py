@@ -216,3 +216,17 @@ def test_toxic_texts_without_a_voter_are_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scores = {r["id"]: r["score"] for r in score_toxicity(docs, docs.where("doc_id < 1000"), max_voters=8).collect()}
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[1000:])
+
+
+@pytest.mark.parametrize("insults", [["grobble"], ["grobble", "zintwit"]])
+def test_toxicity_with_few_voters(spark, insults):
+    rng = random.Random(4)
+    # Invented words; a tenth of the texts hold an invented insult.
+    words = ["".join(rng.choices("aeioklmnrst", k=5)) for _ in range(60)]
+    rows = [(i, " ".join([*rng.choices(words, k=20), *([insults[i // 10 % len(insults)]] if i % 10 == 0 else [])]), "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic").where("doc_id < 300")
+    got = {r["id"]: r["score"] for r in score_toxicity(docs, labels).collect()}
+    assert min(s for i, s in got.items() if i % 10 == 0) > 0.5 > max(s for i, s in got.items() if i % 10)
+    whole = score_toxicity(docs, labels, add_as="toxicity").collect()
+    assert {tuple(r) for r in whole} == {(*row, got[row[0]]) for row in rows}
