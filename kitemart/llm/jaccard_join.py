@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitemart.llm.line_dedup import _IS_SPACE, _LOWER
-from kitemart.llm.repeats import twice_seen
+from kitemart.llm.repeats import id_filter, twice_seen
 from kitemart.llm.tables import id_and_text, stored
 from kitemart.llm.textblocks import TextBlock, mix, prefix_hash, span_hash, text_blocks
 from kitemart.operators.components import connected_components
@@ -282,8 +282,16 @@ def _links(described: DataFrame, percent: int) -> DataFrame:
                   F.lit(-1).cast("long").alias("j"))).otherwise(F.struct(
                       F.col("component").alias("family"), F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))))
               .select("id", "set_id", "cell.*"))
-    # Stored first, so that Spark knows their size and moves the n-grams only if it must.
-    cells = described.where("grams is not null").select("id", "grams").join(stored(places, "cells"), "id").drop("id")
+    places = stored(places, "cells")
+    wanted = described.sparkSession.sparkContext.broadcast(id_filter(places.select("id")))
+
+    def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leave out most n-grams without a cell before they are moved."""
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value.contains(mix(batch.column(0).to_numpy().view(np.uint64)))))
+
+    grams = described.where("grams is not null").select("id", "grams").mapInArrow(needed, "id long, grams binary")
+    cells = grams.join(places, "id").drop("id")
 
     def link(table: pa.Table) -> pa.Table:
         sets = table.column("set_id").to_numpy()

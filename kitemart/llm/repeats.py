@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kitemart.llm.textblocks import TextBlock, mix, text_blocks
 
@@ -48,15 +48,15 @@ class BloomFilter:
 
 
 @dataclass(frozen=True)
-class TwiceSeen:
-    """The twice-seen filters of all shards, one after another."""
+class ShardedFilter:
+    """The Bloom filters of all shards, one after another."""
 
     shard_bits: int
     bits: int
     packed: np.ndarray
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
-        """True for every hash that occurs twice or more, and for a few others."""
+        """True for every hash that was added, and for a few others."""
         shard, value = split_hash(hashes, self.shard_bits)
         out = np.ones(len(hashes), bool)
         for place in places(value, self.bits):
@@ -84,13 +84,44 @@ def _packed(held: list[np.ndarray], shard_bits: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(filled, pa.int32()), pa.array(parts, pa.binary())], ["shard", "part"])
 
 
-def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
-               filter_bytes: int = FILTER_BYTES) -> TwiceSeen:
-    """Scan ``texts`` (id, text) and return a filter of the hashes that occur repeatedly."""
-    spark = texts.sparkSession
+def _shard_sizes(spark: SparkSession, filter_bytes: int) -> tuple[int, int]:
+    """The bits that name a shard and the bits of each shard's filter."""
     shards = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard_bits = min(20, (shards - 1).bit_length())
-    bits = filter_bytes * 8 >> shard_bits
+    return shard_bits, filter_bytes * 8 >> shard_bits
+
+
+def _joined(filters: DataFrame, shard_bits: int, bits: int) -> ShardedFilter:
+    """Put rows (shard, filter) together; their total size is fixed."""
+    packed = np.zeros((1 << shard_bits, bits >> 3), np.uint8)
+    for row in filters.toLocalIterator():
+        packed[row["shard"]] = np.frombuffer(row["filter"], np.uint8)
+    return ShardedFilter(shard_bits, bits, packed.reshape(-1))
+
+
+def id_filter(ids: DataFrame, filter_bytes: int = FILTER_BYTES // 8) -> ShardedFilter:
+    """A filter of the values ``mix(id)`` of all ``ids`` (id)."""
+    shard_bits, bits = _shard_sizes(ids.sparkSession, filter_bytes)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed([mix(batch.column(0).to_numpy().view(np.uint64))], shard_bits)
+
+    def fill(table: pa.Table) -> pa.Table:
+        held = BloomFilter(bits)
+        for part in table.column("part"):
+            held.add(np.frombuffer(part.as_buffer(), "<u4"))
+        out = np.packbits(held.set, bitorder="little").tobytes()
+        return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()), "filter": pa.array([out], pa.binary())})
+
+    parts = ids.mapInArrow(pack, "shard int, part binary")
+    return _joined(parts.groupBy("shard").applyInArrow(fill, "shard int, filter binary"), shard_bits, bits)
+
+
+def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
+               filter_bytes: int = FILTER_BYTES) -> ShardedFilter:
+    """Scan ``texts`` (id, text) and return a filter of the hashes that occur repeatedly."""
+    shard_bits, bits = _shard_sizes(texts.sparkSession, filter_bytes)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -115,7 +146,4 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
 
     segments = (texts.mapInArrow(pack, "shard int, part binary")
                 .groupBy("shard").applyInArrow(repeated, "shard int, filter binary"))
-    packed = np.zeros((1 << shard_bits, bits >> 3), np.uint8)
-    for row in segments.toLocalIterator():
-        packed[row["shard"]] = np.frombuffer(row["filter"], np.uint8)
-    return TwiceSeen(shard_bits, bits, packed.reshape(-1))
+    return _joined(segments, shard_bits, bits)
