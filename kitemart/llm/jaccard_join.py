@@ -262,7 +262,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
 def _links(described: DataFrame, percent: int) -> DataFrame:
     """Links that join all documents of a component; each equal set takes part once."""
-    entries = described.where("grams is not null").select("set_id", F.explode("entries").alias("entry")).repartition("entry")
+    # With its null checks stated here, both uses of the entries share one shuffle.
+    entries = described.where("grams is not null").select("set_id", F.explode("entries").alias("entry"))
+    entries = entries.where("entry is not null and set_id is not null").repartition("entry")
     heads = entries.groupBy("entry").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
     families = connected_components(
         entries.join(heads, "entry").where("set_id <> head").select(F.col("set_id").alias("a"), F.col("head").alias("b")))
