@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitemart.plans.users import builders as B
-from kitemart.plans.users import identity
+from kitemart.plans.users import identity, timeline
 from kitemart.session import fresh_location, prepare
 from kitemart.sources.tables import warehouse_sources
 
@@ -88,5 +88,9 @@ def cart_recovery_audience_job(spark: SparkSession, root: str) -> DataFrame:
     return identity.export_cart_recovery_audience(spark, src, fresh_location(spark, "cart-recovery"))
 
 
+def user_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.user_timeline(warehouse_sources(prepare(spark), root))
+
+
 def warehouse_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return B.warehouse_reconciliation(warehouse_sources(prepare(spark), root))
