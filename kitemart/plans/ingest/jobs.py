@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitemart.plans.ingest import builders as B
+from kitemart.plans.ingest.history import merge_history
 from kitemart.session import fresh_location, prepare
 from kitemart.sources.http import UrllibTransport, http_fetch
 from kitemart.sources.ledger import fetch_missing, http_requests
@@ -62,6 +63,11 @@ def country_populations_job(spark: SparkSession, root: str) -> DataFrame:
     return B.country_populations(B.country_rows(B.extracted_rows(B.page_latest_fetch(pages))), responses)
 
 
+def country_history_job(spark: SparkSession, root: str) -> DataFrame:
+    rows = B.country_rows(B.extracted_rows(_inputs(spark, root)[0]))
+    return merge_history(spark, rows, fresh_location(spark, "country-history"))
+
+
 def http_fetch_job(spark: SparkSession, root: str) -> DataFrame:
     """GET every distinct crawled URL again; network failures come back as errors.
 

@@ -87,6 +87,12 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict) -> Da
     return spark.read.jdbc(url, table, properties=properties)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can reach."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Make a staged output visible under its final path with one file-system rename.
 

@@ -85,43 +85,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-SPREAD_BELOW_BYTES = "spark.kitemart.spreadBelowBytes"
-_DEFAULT_SPREAD_BELOW = 0
-
-
-def input_bytes(spark: SparkSession, path: str) -> int | None:
-    """Total size of the files under ``path``, or None when it cannot be read."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hpath).getLength())
-    except Exception:
-        return None
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema.
-
-    A table whose files are smaller than ``spark.kitemart.spreadBelowBytes`` (off by
-    default) may sit in one Parquet row group, which one task would then process
-    alone; when set, such a table is spread over the cluster's cores right after the
-    scan. The size is checked first, so large tables are read as they are, without a
-    shuffle. Filters and column pruning still reach the scan.
-    """
+    """Read one source table with its declared schema."""
     schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    path = table_path(root, name)
-    df = reader.parquet(path)
-    limit = int(spark.conf.get(SPREAD_BELOW_BYTES, str(_DEFAULT_SPREAD_BELOW)))
-    size = input_bytes(spark, path)
-    if size is not None and size < limit:
-        # Round-robin, which references no column: the scan still reads only the
-        # columns a query uses, and filters are still pushed into it.
-        df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)
