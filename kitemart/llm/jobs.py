@@ -85,8 +85,9 @@ def byte_pair_encoding_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn, and the shards they go to."""
     docs = corpus_table(spark, root, "documents")
     names = [r["source"] for r in docs.select("source").distinct().orderBy(F.asc_nulls_last("source")).collect()]
     mix = mix_sources(docs, {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)})
-    return mix.groupBy(F.col("id").alias("doc_id"), "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return mix.groupBy(F.col("id").alias("doc_id"), "size", "source_size", "target").agg(
+        F.sum("taken").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
