@@ -17,11 +17,12 @@ import regex
 from pyspark.sql import DataFrame
 
 from kitemart.llm.tables import id_and_text
+from kitemart.llm.workers import lean_task
 
 # How this family of vocabularies cuts text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = np.int64(1) << 60
-CACHED_CHUNKS = 400_000
+LEARNED_CHUNKS = 150_000
 TREE_CELLS = 1 << 20
 
 
@@ -175,13 +176,13 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as packed 4-byte integers."""
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        if len(self.pieces) > CACHED_CHUNKS:
-            self.pieces.clear()
         # A line break in front makes the first chunk like any other; its token is cut off.
         chunks = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        self.learn({c for c in set().union(*chunks) if c not in self.cache})
+        wanted = set().union(*chunks)
+        if len(self.cache) > LEARNED_CHUNKS or len(self.pieces) > LEARNED_CHUNKS:
+            # Frequent chunks are among those wanted now.
+            self.cache, self.pieces = {c: self.cache[c] for c in wanted if c in self.cache}, {}
+        self.learn({c for c in wanted if c not in self.cache})
         out = []
         for text, parts in zip(texts, chunks, strict=True):
             try:
@@ -232,6 +233,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
+    @lean_task
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _vocabulary(vocabulary.value)
         for batch in batches:
@@ -251,6 +253,7 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add the column ``text`` to rows of (id, ids); null ids become an empty text."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
+    @lean_task
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _vocabulary(vocabulary.value)
         for whole in batches:

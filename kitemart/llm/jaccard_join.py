@@ -22,6 +22,7 @@ from kitemart.llm.line_dedup import _IS_SPACE, _LOWER
 from kitemart.llm.repeats import id_filter, twice_seen
 from kitemart.llm.tables import id_and_text, stored
 from kitemart.llm.textblocks import TextBlock, mix, prefix_hash, span_hash, text_blocks
+from kitemart.llm.workers import lean_group, lean_task
 from kitemart.operators.components import connected_components
 
 TOKEN_BITS = 52
@@ -226,6 +227,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     seen = texts.sparkSession.sparkContext.broadcast(twice_seen(texts, entries))
 
+    @lean_task
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             grams, edges = shingle_sets(block, words)
@@ -295,6 +297,7 @@ def _links(described: DataFrame, percent: int) -> DataFrame:
     grams = described.where("grams is not null").select("id", "grams").mapInArrow(needed, "id long, grams binary")
     cells = grams.join(places, "id").drop("id")
 
+    @lean_group
     def link(table: pa.Table) -> pa.Table:
         sets = table.column("set_id").to_numpy()
         parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("grams")]

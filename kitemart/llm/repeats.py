@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kitemart.llm.textblocks import TextBlock, mix, text_blocks
+from kitemart.llm.workers import lean_group, lean_task
 
 FILTER_BYTES = 32 << 20
 HELD_HASHES = 2 << 20
@@ -123,6 +124,7 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
     """Scan ``texts`` (id, text) and return a filter of the hashes that occur repeatedly."""
     shard_bits, bits = _shard_sizes(texts.sparkSession, filter_bytes)
 
+    @lean_task
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for block in text_blocks(batches):
@@ -133,6 +135,7 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
         if held:
             yield _packed(held, shard_bits)
 
+    @lean_group
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("part")]
         once = BloomFilter(max(1024, 32 * len(np.unique(np.concatenate(parts)))))

@@ -74,6 +74,11 @@ def powers(size: int, base: int) -> np.ndarray:
     return _powers(1 << max(16, int(size).bit_length()), base)[:size]
 
 
+def forget_powers() -> None:
+    """Free the kept powers, which are as long as the longest text so far."""
+    _powers.cache_clear()
+
+
 @lru_cache(maxsize=8)
 def byte_values(seed: int) -> np.ndarray:
     """A random 64-bit value for each byte value."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kitemart.llm.bpe import CACHED_CHUNKS, byte_characters, read_vocabulary, small_groups
+from kitemart.llm.bpe import byte_characters, read_vocabulary, small_groups
 from kitemart.llm.tables import id_and_text
 
 FILE_OPTIONS = {
@@ -35,6 +35,7 @@ FILE_OPTIONS = {
 # How lower-casing word vocabularies cut text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _BYTE_TABLE = dict(enumerate(byte_characters()))
+CACHED_CHUNKS = 400_000
 
 
 class WordEncoder:

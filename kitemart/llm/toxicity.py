@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from kitemart.llm.line_dedup import _LOWER
 from kitemart.llm.tables import id_and_text, stored
 from kitemart.llm.textblocks import TextBlock, prefix_hash, span_hash, text_blocks
+from kitemart.llm.workers import lean_task
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 BEGINNINGS = (4, 6)
@@ -222,6 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_voters: int = 256, ma
     rows, text_at, kept = (docs, docs.columns.index(text_col), len(docs.columns)) if add_as else (texts, 1, 1)
     name = add_as or "score"
 
+    @lean_task
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.record_batch([pa.array(np.arange(batch.num_rows)), batch.column(text_at)], ["row", "text"])
