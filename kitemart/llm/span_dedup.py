@@ -49,17 +49,18 @@ def _string_starts(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _long_phrases(block: TextBlock, width: int) -> tuple[np.ndarray, ...]:
-    """Per long phrase: document index, first string start, end of its last string, and the hash
-    of all bytes between. A phrase begins at one window in ``LONG_PHRASE_STARTS``, by its hash."""
+    """Per long phrase: document index, first string start, end of its last string, and two hashes
+    of all bytes between, as a large corpus has too many phrases for 64 bits. A phrase begins at one window in ``LONG_PHRASE_STARTS``, by its hash."""
     docs, starts = _string_starts(block, width)
     if not len(starts):
         nothing = np.zeros(0, np.int64)
-        return nothing, nothing, nothing, nothing.astype(np.uint64)
+        return nothing, nothing, nothing, nothing.astype(np.uint64), nothing.astype(np.uint64)
     prefix = prefix_hash(block.data)
     marked = window_hash(prefix, TRIGGER_BYTES) % np.uint64(LONG_PHRASE_STARTS) == 0
     new = np.flatnonzero(np.concatenate(([True], marked[starts[1:]] | (docs[1:] != docs[:-1]))))
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-    return docs[new], first, last + width, span_hash(prefix, first, last + width)
+    end = last + width
+    return docs[new], first, end, span_hash(prefix, first, end), span_hash(prefix_hash(block.data, seed=2), first, end)
 
 
 def _phrases(block: TextBlock, width: int) -> tuple[np.ndarray, ...]:
@@ -136,15 +137,15 @@ def _copied_phrases(texts: DataFrame, width: int) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in text_blocks(batches):
             for block, base in _segments(whole, width):
-                doc, start, end, phrase = _long_phrases(block, width)
+                doc, start, end, phrase, check = _long_phrases(block, width)
                 shift = base - block.offsets[doc]
-                yield pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(block.ids[doc], pa.int64()),
-                                       pa.array(start + shift), pa.array(end + shift)], ["phrase", "id", "start", "end"])
+                yield pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(check.view(np.int64)), pa.array(block.ids[doc], pa.int64()),
+                                       pa.array(start + shift), pa.array(end + shift)], ["phrase", "check", "id", "start", "end"])
 
-    phrases = stored(texts.mapInArrow(parse, "phrase long, id long, start long, end long"), "long-phrases")
-    firsts = (phrases.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    phrases = stored(texts.mapInArrow(parse, "phrase long, check long, id long, start long, end long"), "long-phrases")
+    firsts = (phrases.groupBy("phrase", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
-    return stored(phrases.join(firsts, "phrase").where("id > first").select("id", "start", "end"), "copied-phrases")
+    return stored(phrases.join(firsts, ["phrase", "check"]).where("id > first").select("id", "start", "end"), "copied-phrases")
 
 
 def _dictionary(texts: DataFrame, copied: DataFrame, width: int) -> DataFrame:
