@@ -1,8 +1,8 @@
 """Which 64-bit hashes occur more than once in a corpus, found without shuffling the texts.
 
 Every task sends its hashes as packed, sorted 4-byte values, one row for each shard of the
-hash range, and at most two of each value at a time. Each shard keeps two Bloom filters, for values seen once and values seen twice.
-The twice-seen filters have a fixed total size, so they can be broadcast: a second scan then
+hash range, and at most two of each value at a time. Each shard sorts its values and keeps a Bloom filter of those that repeat.
+The filters have a fixed total size, so they can be broadcast: a second scan then
 picks out the few items that may repeat, and only those are shuffled for an exact check. If
 the corpus outgrows the filter, more items are checked exactly and results stay the same.
 """
@@ -16,11 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from kitemart.llm.tables import stored
 from kitemart.llm.textblocks import TextBlock, mix, text_blocks
 from kitemart.llm.workers import lean_group, lean_task
 
 FILTER_BYTES = 32 << 20
 HELD_HASHES = 2 << 20
+# One task holds a whole shard, so there are many.
+LEAST_SHARDS = 256
 
 
 def places(values: np.ndarray, bits: int) -> Iterator[np.ndarray]:
@@ -41,12 +44,6 @@ class BloomFilter:
         for place in places(values, len(self.set)):
             self.set[place] = True
 
-    def contains(self, values: np.ndarray) -> np.ndarray:
-        out = np.ones(len(values), bool)
-        for place in places(values, len(self.set)):
-            out &= self.set[place]
-        return out
-
 
 @dataclass(frozen=True)
 class ShardedFilter:
@@ -87,15 +84,18 @@ def _packed(held: list[np.ndarray], shard_bits: int) -> pa.RecordBatch:
 
 def _shard_sizes(spark: SparkSession, filter_bytes: int) -> tuple[int, int]:
     """The bits that name a shard and the bits of each shard's filter."""
-    shards = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(LEAST_SHARDS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard_bits = min(20, (shards - 1).bit_length())
     return shard_bits, filter_bytes * 8 >> shard_bits
 
 
 def _joined(filters: DataFrame, shard_bits: int, bits: int) -> ShardedFilter:
-    """Put rows (shard, filter) together; their total size is fixed."""
+    """Put rows (shard, filter) together; their total size is fixed.
+
+    They are stored first, as reading row by row would compute one partition after another.
+    """
     packed = np.zeros((1 << shard_bits, bits >> 3), np.uint8)
-    for row in filters.toLocalIterator():
+    for row in stored(filters, "filters").toLocalIterator():
         packed[row["shard"]] = np.frombuffer(row["filter"], np.uint8)
     return ShardedFilter(shard_bits, bits, packed.reshape(-1))
 
@@ -137,13 +137,12 @@ def twice_seen(texts: DataFrame, hashes_of: Callable[[TextBlock], np.ndarray],
 
     @lean_group
     def repeated(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("part")]
-        once = BloomFilter(max(1024, 32 * len(np.unique(np.concatenate(parts)))))
+        values = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table.column("part")])
+        values.sort()
         twice = BloomFilter(bits)
-        for values in parts:
-            twice.add(values[1:][values[1:] == values[:-1]])
-            twice.add(values[once.contains(values)])
-            once.add(values)
+        again = values[1:][values[1:] == values[:-1]]
+        for first in range(0, len(again), HELD_HASHES):
+            twice.add(again[first:first + HELD_HASHES])
         out = np.packbits(twice.set, bitorder="little").tobytes()
         return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()), "filter": pa.array([out], pa.binary())})
 

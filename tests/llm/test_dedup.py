@@ -1,14 +1,17 @@
 """Deduplication operators against brute-force versions on small, odd texts."""
 
+import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kitemart.llm.jaccard_join import near_duplicate_components
 from kitemart.llm.line_dedup import drop_repeated_lines
-from kitemart.llm.repeats import _packed
+from kitemart.llm.repeats import _joined, _packed, twice_seen
 from kitemart.llm.span_dedup import drop_repeated_spans
 
 SCHEMA = "doc_id long, text string, id string, n_lines string"
@@ -103,6 +106,32 @@ def test_a_frequent_hash_is_sent_twice_at_most():
     assert np.frombuffer(b"".join(parts), "<u4").tolist() == [0, 7 << 12, 7 << 12, 9 << 22]
 
 
+def test_filters_of_shards_are_made_at_once(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def fill(batches):
+        """Wait for another task to begin, as one after another would take too long."""
+        for batch in batches:
+            shard = batch.column(0)[0].as_py()
+            open(f"{folder}/{shard}", "w").close()
+            end = time.monotonic() + 15
+            while len(os.listdir(folder)) < 2:
+                assert time.monotonic() < end, "no other task has begun"
+                time.sleep(0.05)
+            yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([bytes([shard])], pa.binary())], ["shard", "filter"])
+
+    filters = _joined(spark.range(0, 2, 1, 2).mapInArrow(fill, "shard int, filter binary"), shard_bits=1, bits=8)
+    assert filters.packed.tolist() == [0, 1]
+
+
+def test_only_repeated_hashes_are_found(spark):
+    hashes = np.arange(1, 3000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    texts = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string").repartition(2)
+    seen = twice_seen(texts, lambda block: np.concatenate((hashes[::3], block.data * hashes[1])))
+    assert seen.contains(hashes[::3]).all()
+    assert not np.delete(seen.contains(hashes), np.s_[::3]).any()
+
+
 def test_many_short_texts(spark):
     # More short texts in a row than a block of documents holds.
     texts = [f"note {i % 4900} of the {i % 7} kind" for i in range(5000)]
