@@ -93,8 +93,9 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
 
 
 def _repeated_starts(table: pa.Table, width: int, known: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Resolve phrases in order of document id; ``known`` holds hashes from earlier parts of
-    the same trigger's group. Returns the runs of repeated starts and this part's hashes."""
+    """Resolve phrases in order of trigger and document id; ``known`` holds hashes from earlier parts
+    of the first trigger's group. Returns the runs of repeated starts and all hashes of the last
+    trigger's group so far, sorted."""
     context = pa.concat_arrays(table.column("context").chunks).cast(pa.large_binary())
     _, offsets, data = context.buffers()
     offsets = np.frombuffer(offsets, np.int64)[context.offset:context.offset + len(context) + 1]
@@ -104,19 +105,27 @@ def _repeated_starts(table: pa.Table, width: int, known: np.ndarray) -> tuple[pa
     inner = np.arange(len(rows)) - np.repeat(np.cumsum(room) - room, room)
     hashes = window_hash(np.append(prefix_hash(data), np.uint64(0)), width)[inner + np.repeat(offsets[:-1] - offsets[0], room)]
     ids = table.column("id").to_numpy()[rows]
-    order = np.lexsort((ids, hashes))
+    order = np.argsort(hashes)
     ordered = hashes[order]
     new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
     heads = np.flatnonzero(new)
-    holder = ids[order][heads]
+    holder = np.minimum.reduceat(ids[order], heads)
     if len(known):
         place = np.minimum(np.searchsorted(known["hash"], ordered[heads]), len(known) - 1)
         met = known["hash"][place] == ordered[heads]
         holder = np.where(met, np.minimum(known["id"][place], holder), holder)
     repeated = np.zeros(len(rows), bool)
     repeated[order] = ids[order] > holder[np.cumsum(new) - 1]
-    seen = np.zeros(len(heads), [("hash", np.uint64), ("id", np.int64)])
-    seen["hash"], seen["id"] = ordered[heads], holder
+    triggers = table.column("trigger").to_numpy()
+    last_group = rows[order[heads]] >= np.searchsorted(triggers, triggers[-1])
+    seen = np.zeros(np.count_nonzero(last_group), known.dtype)
+    seen["hash"], seen["id"] = ordered[heads][last_group], holder[last_group]
+    if len(known) and triggers[0] == triggers[-1]:
+        # Ids of hashes met again are in ``seen``.
+        again = np.zeros(len(known), bool)
+        again[place[met]] = True
+        seen = np.concatenate((known[~again], seen))
+        seen = seen[np.argsort(seen["hash"])]
     hit = np.flatnonzero(repeated)
     if len(hit):
         cut = np.flatnonzero(np.concatenate(([True], (np.diff(hit) > 1) | (np.diff(rows[hit]) > 0))))
@@ -208,11 +217,8 @@ def repeated_spans(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
             nonlocal known, held, size
             table = pa.Table.from_batches(held)
             found, seen_now = _repeated_starts(table, width, known)
-            if last_trigger is not None and last_trigger == table.column("trigger")[-1].as_py():
-                both = np.sort(np.concatenate((known, seen_now)), order=("hash", "id"))
-                known = both[np.concatenate(([True], both["hash"][1:] != both["hash"][:-1]))]
-            else:
-                known = known[:0]
+            goes_on = last_trigger is not None and last_trigger == table.column("trigger")[-1].as_py()
+            known = seen_now if goes_on else known[:0]
             held, size = [], 0
             yield found
 

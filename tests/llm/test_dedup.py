@@ -12,7 +12,7 @@ import pytest
 from kitemart.llm.jaccard_join import near_duplicate_components
 from kitemart.llm.line_dedup import drop_repeated_lines
 from kitemart.llm.repeats import _joined, _packed, twice_seen
-from kitemart.llm.span_dedup import drop_repeated_spans
+from kitemart.llm.span_dedup import _repeated_starts, drop_repeated_spans
 
 SCHEMA = "doc_id long, text string, id string, n_lines string"
 
@@ -82,6 +82,22 @@ def test_components_match_all_pairs(docs, words, percent):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in got} == {d: (len(sets[d]), label[d]) for d in sets}
 
 
+def test_hashes_of_a_trigger_are_carried_to_its_next_part_only():
+    def part(phrases):
+        return pa.table({"trigger": [t for t, _, _ in phrases], "id": [i for _, i, _ in phrases], "start": [0] * len(phrases),
+                         "context": pa.array([c for _, _, c in phrases], pa.binary())})
+
+    none = np.zeros(0, [("hash", np.uint64), ("id", np.int64)])
+    found, known = _repeated_starts(part([(1, 1, b"abcd"), (1, 2, b"abcx"), (2, 1, b"klmn"), (2, 4, b"klmn")]), 4, none)
+    assert found.to_pylist() == [{"id": 4, "start": 0, "end": 4}]
+    assert known["id"].tolist() == [1]
+    found, known = _repeated_starts(part([(2, 5, b"lmno"), (2, 6, b"klmn"), (2, 7, b"lmno")]), 4, known)
+    assert [r["id"] for r in found.to_pylist()] == [6, 7]
+    assert sorted(known["id"].tolist()) == [1, 5] and (np.diff(known["hash"]) > 0).all()
+    found, known = _repeated_starts(part([(2, 8, b"lmno"), (3, 9, b"wxyz")]), 4, known)
+    assert [r["id"] for r in found.to_pylist()] == [8] and known["id"].tolist() == [9]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_lines(empty).count() == 0
