@@ -8,6 +8,7 @@ for what is missing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ ANSWERS = "url string, answer long, status int, body string, error string, final
 Requests = Callable[[DataFrame], DataFrame]
 
 
-def http_requests(transport_factory=UrllibTransport, urls_per_task: int = 20, most_answers: int = 3) -> Requests:
-    """Requests over HTTP, with one transport for each task.
+def http_requests(transport_factory=UrllibTransport, urls_per_task: int = 20, most_answers: int = 3,
+                  at_once: int = 20) -> Requests:
+    """Requests over HTTP, with one transport for each task, whose threads make up to ``at_once`` requests at a time.
 
     Status 200 is final, and so is any answer after ``most_answers - 1`` others. A lost task asks again for at most
     ``urls_per_task`` URLs.
@@ -35,12 +37,14 @@ def http_requests(transport_factory=UrllibTransport, urls_per_task: int = 20, mo
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = transport_factory()
-        for batch in batches:
-            for url, answers in zip(batch["url"].to_pylist(), batch["answers"].to_pylist(), strict=True):
-                status, body, error = transport.get(url, None)
-                final = status == 200 or answers + 1 >= most_answers
-                row = {"url": url, "answer": answers + 1, "status": status, "body": body, "error": error, "final": final}
-                yield pa.RecordBatch.from_pylist([row], schema=schema)
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                urls = batch["url"].to_pylist()
+                replies = pool.map(lambda url: transport.get(url, None), urls)
+                for url, answers, (status, body, error) in zip(urls, batch["answers"].to_pylist(), replies, strict=True):
+                    final = status == 200 or answers + 1 >= most_answers
+                    row = {"url": url, "answer": answers + 1, "status": status, "body": body, "error": error, "final": final}
+                    yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     def request(asked: DataFrame) -> DataFrame:
         numbered = assign_ids(asked, "n", start=0)

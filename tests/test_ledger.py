@@ -1,6 +1,7 @@
 """The ledger of web answers: nothing that is stored is asked for again."""
 
 import os
+import threading
 import time
 from collections import Counter
 
@@ -42,6 +43,24 @@ def test_failed_run_goes_on_where_it_stopped(spark, tmp_path):
         assert asked == {u: 3 if u.endswith("busy") else 1 for u in urls}
 
 
+class CrowdedWeb:
+    """A made-up site that answers only when four requests are waiting."""
+
+    def __init__(self):
+        self.waiting = threading.Barrier(4, timeout=10)
+
+    def get(self, url, params=None):
+        self.waiting.wait()
+        return 200, f"page {url}", None
+
+
+def test_a_task_makes_requests_at_once(spark, tmp_path):
+    urls = [f"https://a.test/{i}" for i in range(8)]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = fetch_missing(spark, table, str(tmp_path / "ledger"), http_requests(CrowdedWeb, urls_per_task=4))
+    assert {r["url"]: r["body"] for r in got.collect()} == {u: f"page {u}" for u in urls}
+
+
 def test_rounds_are_bounded(spark, tmp_path):
     table = spark.createDataFrame([(f"https://a.test/{i}",) for i in range(7)], "url string")
     requests = http_requests(lambda: LoggedWeb(str(tmp_path)), urls_per_task=2)
