@@ -49,6 +49,23 @@ def assign_ids(df: DataFrame, name: str = "id", start: int = 1, copies: str | No
         (F.lit(start) + F.col("_offset") + row).cast("long").alias(name), *cols)
 
 
+def assign_id_blocks(df: DataFrame, size: str, name: str = "first_id", start: int = 1) -> DataFrame:
+    """Add column ``name``, the first of ``size`` ids that belong to the row alone.
+
+    The blocks follow each other without gaps from ``start`` on, in the order of the partitions of ``df``.
+    """
+    rows = df.checkpoint(eager=True).withColumn("_place", F.monotonically_increasing_id())
+    rows = rows.withColumn(_PART, F.shiftright("_place", _ROW_BITS).cast("int"))
+    # One row for each stored partition.
+    parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(_PART).agg(F.sum(size).alias("_size")).select(
+        _PART, F.coalesce(F.sum("_size").over(parts), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(_PART).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("_before", F.coalesce(F.sum(size).over(inside), F.lit(0)))
+    return placed.join(F.broadcast(offsets), _PART).select(
+        *df.columns, (F.lit(start) + F.col("_offset") + F.col("_before")).cast("long").alias(name))
+
+
 def _any_null(keys: list[str]) -> Column:
     cond = F.lit(False)
     for k in keys:

@@ -64,6 +64,23 @@ def test_dim_user_ids_are_gap_free(spark):
     assert stats[0] == 1 and len(set(stats[1:])) == 1
 
 
+def test_dim_user_moves_less_than_its_combinations(spark, monkeypatch):
+    src = warehouse_sources(spark, data_root("odd"))
+    stored, real = [], type(src.users).checkpoint
+    monkeypatch.setattr(type(src.users), "checkpoint", lambda df, *a, **kw: stored.append(real(df, *a, **kw)) or stored[-1])
+    want = B.dim_user_weighted(src)
+    for arguments in ({}, {"rows_per_task": 50, "chunk_copies": 3}):
+        stored.clear()
+        dim = B.dim_user(src, **arguments)
+        assert not any("event_data" in df.columns for df in stored)
+        ids = dim.agg(F.min("id"), F.max("id"), F.count_distinct("id"), F.count("*")).first()
+        assert ids[0] == 1 and len(set(ids[1:])) == 1
+        cols = [c for c in want.columns if c != "copies"]
+        a = want.groupBy(*cols).agg(F.sum("copies").alias("n"))
+        b = dim.groupBy(*cols).agg(F.count("*").alias("n"))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_fanout_sums_to_dim_user(spark):
     root = data_root("odd")
     total = J.dim_user_fanout_job(spark, root).agg(F.sum("dim_rows")).first()[0]
