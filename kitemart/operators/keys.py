@@ -66,6 +66,14 @@ def assign_id_blocks(df: DataFrame, size: str, name: str = "first_id", start: in
         *df.columns, (F.lit(start) + F.col("_offset") + F.col("_before")).cast("long").alias(name))
 
 
+def has_unique_ids(df: DataFrame, name: str) -> bool:
+    """Whether generated ids are all there and differ; ids are moved as bitmaps, not as rows."""
+    bits = df.groupBy(F.bitmap_bucket_number(name).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(name)).alias("bits"), F.count(F.lit(1)).alias("rows"))
+    bad = F.col("bucket").isNull() | (F.bitmap_count("bits") != F.col("rows"))
+    return bits.filter(bad).isEmpty()
+
+
 def _any_null(keys: list[str]) -> Column:
     cond = F.lit(False)
     for k in keys:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitemart.operators.keys import foreign_key_check, primary_key_check
+from kitemart.operators.keys import foreign_key_check, has_unique_ids, primary_key_check
 from kitemart.plans.warehouse import builders as B
 from kitemart.session import fresh_location, prepare
 from kitemart.sources.sinks import new_run_id, publish, write_manifest, write_new
@@ -79,7 +79,10 @@ def _null_safe_unique(df: DataFrame, keys: list[str]) -> bool:
 
 def _check_keys(name: str, df: DataFrame) -> None:
     for keys in TABLE_KEYS[name]:
-        if len(keys) == 1 and keys[0] in ("id", "ad_id", "user_id"):
+        if keys in (["id"], ["ad_id"]):
+            if not has_unique_ids(df, keys[0]):
+                raise KeyViolation(f"{name}: key {keys} has NULL or repeated values")
+        elif keys == ["user_id"]:
             bad = primary_key_check(df, keys)
             if not bad.isEmpty():
                 raise KeyViolation(f"{name}: key {keys} has NULL or repeated values")

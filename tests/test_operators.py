@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 
-from kitemart.operators.keys import (assign_ids, assign_ids_in_order, foreign_key_check,
+from kitemart.operators.keys import (assign_ids, assign_ids_in_order, foreign_key_check, has_unique_ids,
                                      primary_key_check)
 from kitemart.operators.rank import global_row_number
 from kitemart.operators.sessions import previous_time, session_numbers
@@ -112,3 +112,10 @@ def test_catalog_sinks(spark, tmp_path):
     assert [tuple(r) for r in spark.table("sink_t").collect()] == [(1, "x")]
     create_table_as_select(spark.table("sink_t"), "sink_copy", str(tmp_path / "sink_copy"))
     assert spark.table("sink_copy").count() == 1
+
+
+def test_generated_ids_are_checked_without_moving_them(spark):
+    ids = spark.range(1, 100_001, 1, 4)
+    assert has_unique_ids(ids, "id")
+    assert not has_unique_ids(ids.union(spark.range(70_000, 70_001)), "id")
+    assert not has_unique_ids(ids.union(spark.sql("SELECT CAST(NULL AS BIGINT)")), "id")
