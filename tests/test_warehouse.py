@@ -59,6 +59,16 @@ def test_daily_fact_golden(spark):
                      (dt.date(2024, 1, 8), "conversion", 6, "[" + ", ".join(['{"k":2}'] * 6) + "]")]
 
 
+def test_daily_arrays_are_spread_by_their_length(spark):
+    # A few distinct payloads that repeat often: little to shuffle, much to write.
+    rows = [(dt.date(2024, 1, d), "login", f'{{"k":{k}}}', 1000) for d in range(1, 21) for k in (2, 1)]
+    long_form = spark.createDataFrame(rows, "event_date date, event_type string, event_data string, copies long")
+    daily = B.daily_fact_from_long(long_form, task_bytes=32_000)
+    want = "[" + ", ".join(['{"k":1}'] * 1000 + ['{"k":2}'] * 1000) + "]"
+    assert [(r.total_events, r.event_data) for r in daily.collect()] == [(2000, want)] * 20
+    assert daily.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_dim_user_ids_are_gap_free(spark):
     stats = J.dim_user_job(spark, data_root("odd")).agg(F.min("id"), F.max("id"), F.count_distinct("id"), F.count("*")).first()
     assert stats[0] == 1 and len(set(stats[1:])) == 1
